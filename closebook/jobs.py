@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import rules
-from closebook.plans import close
+from closebook.plans import close, ledger, reinsurance, reserves
 from closebook.sources.tables import Tables
 
 
@@ -87,3 +87,75 @@ def unmapped_line_names(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f
 def monthly_technical_premiums(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return close.monthly_technical_premiums(t.policy_receipts, t.business_lines, t.receipt_covers, t.line_mapping)
+
+
+# --- ledger ----------------------------------------------------------------
+
+
+def ledger_detail_export(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.ledger_detail_export(t.ledger_entries, t.ledger_accounts, f1, f2)
+
+
+def ledger_premium_detail(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.ledger_premium_detail(t.ledger_entries, t.ledger_accounts, t.line_mapping, f1, f2)
+
+
+def ledger_commission_detail(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.ledger_commission_detail(t.ledger_entries, t.ledger_accounts, t.line_mapping, f1, f2)
+
+
+def extract_receipt_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.extract_receipt_numbers(Tables(spark, folder).ledger_entries)
+
+
+def receipt_level_reconciliation(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.receipt_level_reconciliation(t.policy_receipts, t.ledger_entries, t.ledger_accounts, f1, f2)
+
+
+def unmatched_ledger_receipts(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.unmatched_ledger_receipts(t.policy_receipts, t.ledger_entries, t.ledger_accounts, f1, f2)
+
+
+def account_open_close(spark: SparkSession, folder: str, d_open="2026-01-02", d_close="2026-01-30") -> DataFrame:
+    t = Tables(spark, folder)
+    return ledger.account_open_close(t.ledger_entries, t.ledger_accounts, d_open, d_close)
+
+
+def ledger_daily_movement(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.ledger_daily_movement(Tables(spark, folder).ledger_entries)
+
+
+# --- reinsurance and reserves ----------------------------------------------
+
+
+def quota_share_cession(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    return reinsurance.quota_share_cession(technical_receipt_detail(spark, folder, f1, f2))
+
+
+def reinsurance_bordereau(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    return reinsurance.reinsurance_bordereau(technical_receipt_detail(spark, folder, f1, f2))
+
+
+def cession_variance_by_receipt(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    return reinsurance.cession_variance_by_receipt(technical_receipt_detail(spark, folder, f1, f2))
+
+
+def unearned_premium_reserve(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2, valuation=None) -> DataFrame:
+    cessions = reinsurance.cession_detail(technical_receipt_detail(spark, folder, f1, f2))
+    return reserves.unearned_premium_reserve(cessions, valuation, f2)
+
+
+def unearned_premium_by_line(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2, valuation=None) -> DataFrame:
+    return reserves.unearned_premium_by_line(unearned_premium_reserve(spark, folder, f1, f2, valuation))
+
+
+def reserve_by_month_end(
+    spark: SparkSession, folder: str, first_month=rules.HISTORY_FIRST_MONTH, last_month=rules.HISTORY_LAST_MONTH
+) -> DataFrame:
+    t = Tables(spark, folder)
+    return reserves.reserve_by_month_end(t.policy_receipts, t.business_lines, t.receipt_covers, t.line_mapping, first_month, last_month)

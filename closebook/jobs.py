@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import rules
-from closebook.plans import close, ledger, reinsurance, reserves
+from closebook.plans import close, filing, ledger, reinsurance, reserves
 from closebook.sources.tables import Tables
 
 
@@ -159,3 +159,47 @@ def reserve_by_month_end(
 ) -> DataFrame:
     t = Tables(spark, folder)
     return reserves.reserve_by_month_end(t.policy_receipts, t.business_lines, t.receipt_covers, t.line_mapping, first_month, last_month)
+
+
+# --- regulatory filing -----------------------------------------------------
+
+
+def normalize_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return filing.normalize_trial_balance(Tables(spark, folder).trial_balance_rows)
+
+
+def reportable_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return filing.reportable_accounts(t.trial_balance_rows, t.filing_keys)
+
+
+def period_result(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return filing.period_result(t.trial_balance_rows, t.filing_keys)
+
+
+def closing_entries(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return filing.closing_entries(t.trial_balance_rows, t.filing_keys)
+
+
+def regulatory_filing_run(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return filing.regulatory_filing_run(t.trial_balance_rows, t.filing_keys)
+
+
+def account_class_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return filing.account_class_totals(regulatory_filing_run(spark, folder))
+
+
+def balance_control(spark: SparkSession, folder: str) -> DataFrame:
+    return filing.balance_control(account_class_totals(spark, folder))
+
+
+def filings_all_entities_control(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return filing.filings_all_entities_control(t.trial_balance_rows, t.filing_keys)
+
+
+def filing_page(spark: SparkSession, folder: str, page: int = 1) -> DataFrame:
+    return filing.filing_page(regulatory_filing_run(spark, folder), page)

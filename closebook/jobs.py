@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import rules
-from closebook.plans import close, filing, ledger, reinsurance, reserves
+from closebook.plans import close, filing, ledger, registry, reinsurance, reserves
 from closebook.sources.tables import Tables
 
 
@@ -203,3 +203,70 @@ def filings_all_entities_control(spark: SparkSession, folder: str) -> DataFrame:
 
 def filing_page(spark: SparkSession, folder: str, page: int = 1) -> DataFrame:
     return filing.filing_page(regulatory_filing_run(spark, folder), page)
+
+
+# --- document registry -----------------------------------------------------
+
+
+def registry_set_status(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return registry.registry_set_status(t.product_documents, t.document_changes)
+
+
+def registry_delete(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return registry.registry_delete(t.product_documents, t.document_changes)
+
+
+def registry_append(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return registry.registry_append(t.product_documents, t.document_uploads)
+
+
+def registry_snapshot_apply(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return registry.next_snapshot(t.product_documents, t.document_uploads, t.document_changes)
+
+
+def registry_search(spark: SparkSession, folder: str, term: str = "rcv") -> DataFrame:
+    return registry.registry_search(Tables(spark, folder).product_documents, term)
+
+
+def registry_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.registry_row_count(Tables(spark, folder).product_documents)
+
+
+def registry_as_of(spark: SparkSession, folder: str, t="2026-02-01 00:00:00") -> DataFrame:
+    tb = Tables(spark, folder)
+    return registry.registry_as_of(tb.product_documents, tb.document_changes, t)
+
+
+def overdue_documents(spark: SparkSession, folder: str, as_of="2026-03-31") -> DataFrame:
+    t = Tables(spark, folder)
+    return registry.overdue_documents(t.product_documents, t.document_changes, as_of)
+
+
+def workflow_stage(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.workflow_stage(Tables(spark, folder).product_documents)
+
+
+def workflow_transition_check(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.workflow_transition_check(Tables(spark, folder).document_changes)
+
+
+def workflow_reachability(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.workflow_reachability(Tables(spark, folder).document_changes)
+
+
+def document_state_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.document_state_durations(Tables(spark, folder).document_changes)
+
+
+def attachment_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return registry.attachment_table(Tables(spark, folder).document_uploads)
+
+
+def attachment_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    appended = registry.registry_append(t.product_documents, t.document_uploads)
+    return registry.attachment_lookup(appended, registry.attachment_table(t.document_uploads))

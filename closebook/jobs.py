@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import rules
-from closebook.plans import close, filing, ledger, registry, reinsurance, reserves
+from closebook.plans import close, filing, landing, ledger, motor, profiling, registry, reinsurance, reserves
 from closebook.sources.tables import Tables
 
 
@@ -270,3 +270,69 @@ def attachment_lookup(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     appended = registry.registry_append(t.product_documents, t.document_uploads)
     return registry.attachment_lookup(appended, registry.attachment_table(t.document_uploads))
+
+
+# --- motor classifications and coverage lookups ----------------------------
+
+
+def policy_coverage_lookup(spark: SparkSession, folder: str, year: int = 2026, month: int = 1) -> DataFrame:
+    return motor.policy_coverage_lookup(Tables(spark, folder).policy_covers, year, month)
+
+
+def first_cover_per_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return motor.first_cover_per_policy(Tables(spark, folder).policy_covers)
+
+
+def motor_by_policy(
+    spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2, year: int = 2026, month: int = 1
+) -> DataFrame:
+    t = Tables(spark, folder)
+    return motor.motor_by_policy(t.policy_receipts, t.business_lines, t.policy_covers, f1, f2, year, month)
+
+
+def motor_by_plan(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    t = Tables(spark, folder)
+    return motor.motor_by_plan(t.policy_receipts, t.business_lines, f1, f2)
+
+
+# --- landing ---------------------------------------------------------------
+
+
+def receipts_landing(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    return landing.receipts_landing(Tables(spark, folder).policy_receipts, f1, f2)
+
+
+def ledger_landing(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    t = Tables(spark, folder)
+    return landing.ledger_landing(t.ledger_entries, t.ledger_accounts, f1, f2)
+
+
+# --- profiling -------------------------------------------------------------
+
+
+def profile_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_overview(Tables(spark, folder).policy_receipts)
+
+
+def profile_variables(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_variables(Tables(spark, folder).policy_receipts)
+
+
+def profile_missing(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    return profiling.profile_missing(Tables(spark, folder).policy_receipts, "cnrecibo", bins)
+
+
+def profile_variables_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_variables_approx(Tables(spark, folder).policy_receipts)
+
+
+def ledger_amount_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.ledger_amount_quantiles_approx(Tables(spark, folder).ledger_entries)
+
+
+def distinct_policies_by_line_approx(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    t = Tables(spark, folder)
+    detail = close.technical_receipt_detail(
+        t.policy_receipts, t.business_lines, t.receipt_covers, t.line_mapping, f1, f2, extra=("ctenedor",)
+    )
+    return profiling.distinct_policies_by_line_approx(detail)

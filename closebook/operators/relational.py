@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook import rules
 from closebook.schemas import TOTAL
+from closebook.session import checkpoint_root
 
 
 def bounded_broadcast(df: DataFrame, limit: int = rules.BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -72,15 +73,19 @@ def consecutive_ids(df: DataFrame, order: Sequence[str], id_col: str, start: Col
 
     Rows are range-partitioned and sorted, each partition counts its rows,
     and a running sum over those counts (one row per partition) gives every
-    partition its offset. No step puts all rows in one task.
+    partition its offset. No step puts all rows in one task. The tagged rows
+    are checkpointed once, so the counts and the numbering read the very same
+    partitions even if a task is retried.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", 33))
+        .checkpoint()
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook import rules
 from closebook.plans import close, filing, landing, ledger, motor, profiling, registry, reinsurance, reserves
+from closebook.session import scratch_path
+from closebook.sources import sheets
 from closebook.sources.tables import Tables
+from closebook.streaming import ledger_stream, registry_stream
 
 
 def _close_inputs(t: Tables):
@@ -336,3 +339,40 @@ def distinct_policies_by_line_approx(spark: SparkSession, folder: str, f1=rules.
         t.policy_receipts, t.business_lines, t.receipt_covers, t.line_mapping, f1, f2, extra=("ctenedor",)
     )
     return profiling.distinct_policies_by_line_approx(detail)
+
+
+# --- streams and file sources ----------------------------------------------
+
+
+def ledger_premium_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """Run the ledger stream over the folder's journal-line files to completion; return its result."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "ledger-premium-stream")
+    q = ledger_stream.start_ledger_premium_stream(
+        spark, folder, t.ledger_accounts, t.line_mapping, f"{root}/checkpoint", f"{root}/output",
+        path_glob="ledger_entries*.parquet", files_per_trigger=files_per_trigger,
+    )
+    q.awaitTermination()
+    return ledger_stream.latest_batch(spark, f"{root}/output")
+
+
+def registry_refresh_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """Run the registry refresh over the folder's change-feed files to completion; return the snapshot."""
+    t = Tables(spark, folder)
+    root = scratch_path(spark, "registry-refresh")
+    q = registry_stream.start_registry_refresh(
+        spark, t.product_documents, folder, f"{root}/checkpoint", f"{root}/output",
+        path_glob="document_changes*.parquet", files_per_trigger=files_per_trigger,
+    )
+    q.awaitTermination()
+    return ledger_stream.latest_batch(spark, f"{root}/output")
+
+
+def csv_trial_balance_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Trial-balance sheets delivered as `.csv` files in `folder`, as raw text rows."""
+    return sheets.read_csv_sheets(spark, folder).drop("source_file")
+
+
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Trial-balance workbooks (`.xlsx`) in `folder`, first sheet, as raw text rows."""
+    return sheets.read_workbooks(spark, folder)

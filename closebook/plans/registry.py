@@ -403,3 +403,5 @@ att AS (
 SELECT r.id, r.Archivo_Real, a.stored_name IS NOT NULL AS has_file, a.n_bytes, a.sha256
 FROM reg r LEFT JOIN att a ON r.Archivo_Real = a.stored_name
 """
+
+REGISTRY_AFTER_CHANGES_SQL = f"""WITH {_current_cte()} SELECT * FROM current"""

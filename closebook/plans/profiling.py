@@ -130,29 +130,25 @@ def profile_missing(df: DataFrame, order_col: str = "cnrecibo", bins: int = 10)
 
 
 def profile_variables_approx(df: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
-    """Numeric columns: exact nulls, approximate distinct count, approximate median and 90th percentile."""
-    numeric = [f.name for f in df.schema.fields if _is_numeric(f.dataType) and not isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    aggs = []
-    for i, c in enumerate(numeric):
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"_null_{i}"),
-            F.approx_count_distinct(c, rsd).alias(f"_dist_{i}"),
-            F.percentile_approx(F.col(c).cast("double"), [0.5, 0.9], accuracy).alias(f"_q_{i}"),
-        ]
-    wide = df.agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"_null_{i}").cast("long").alias("n_null"),
-                F.col(f"_dist_{i}").cast("long").alias("approx_distinct"),
-                F.col(f"_q_{i}")[0].alias("p50"),
-                F.col(f"_q_{i}")[1].alias("p90"),
-            )
-            for i, c in enumerate(numeric)
-        ]
+    """Numeric columns: exact nulls, approximate distinct count, approximate median and 90th percentile.
+
+    Columns are folded into (column, value) rows so that each group carries
+    one distinct-count sketch and one quantile sketch; sketches merge
+    partially on the map side. (One wide aggregate with a sketch per column
+    would build a single enormous aggregation buffer instead.)
+    """
+    numeric = [f.name for f in df.schema.fields if _is_numeric(f.dataType)]
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in numeric])
+    return (
+        df.select(F.inline(cells))
+        .groupBy("column")
+        .agg(
+            F.count_if(F.col("v").isNull()).cast("long").alias("n_null"),
+            F.approx_count_distinct("v", rsd).cast("long").alias("approx_distinct"),
+            F.percentile_approx("v", [0.5, 0.9], accuracy).alias("_q"),
+        )
+        .select("column", "n_null", "approx_distinct", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
-    return wide.select(F.inline(cells))
 
 
 def ledger_amount_quantiles_approx(ledger: DataFrame, accuracy: int = 10000) -> DataFrame:

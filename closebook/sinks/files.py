@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from closebook.functions.dates import as_date
 
@@ -79,18 +80,29 @@ def _name_filing_files(spark, path: str) -> list[str]:
 
 
 def write_extract(df: DataFrame, folder: str, run_date: dt.date | None = None) -> str:
-    """The close's downloadable extract: `;`-delimited with header, nulls as NA, text quoted.
+    """The close's downloadable extract: `;`-delimited with header, text in double quotes, nulls as NA.
 
-    Written in parallel as the parts of `datos-extraidos-<yyyy-mm-dd>.csv`.
+    Text values are quoted (inner quotes doubled) and numbers are not; nulls
+    are written bare as NA. Written in parallel as the parts of
+    `datos-extraidos-<yyyy-mm-dd>.csv`.
     """
     day = as_date(run_date or dt.date.today())
     target = os.path.join(folder, f"datos-extraidos-{day.isoformat()}.csv")
+    quoted = df.select(
+        *[
+            F.concat(F.lit('"'), F.replace(F.col(f.name), F.lit('"'), F.lit('""')), F.lit('"')).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
     (
-        df.write.mode("overwrite")
+        quoted.write.mode("overwrite")
         .option("sep", ";")
         .option("header", "true")
         .option("nullValue", "NA")
-        .option("quoteAll", "true")
+        .option("quote", "")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(target)
     )
     return target

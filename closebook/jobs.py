@@ -67,6 +67,10 @@ def month_end_premium_close(spark: SparkSession, folder: str, f1=rules.DEFAULT_F
     return close.month_end_premium_close(*_close_inputs(Tables(spark, folder)), f1, f2)
 
 
+def premium_close_display(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    return close.premium_close_display(month_end_premium_close(spark, folder, f1, f2))
+
+
 def reconciliation_drilldown(
     spark: SparkSession, folder: str, line: str | None = "Incendio", f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2
 ) -> DataFrame:

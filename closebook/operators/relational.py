@@ -101,3 +101,65 @@ def consecutive_ids(df: DataFrame, order: Sequence[str], id_col: str, start: Col
         .withColumn(id_col, (start_col + F.col("_offset") + local).cast("long"))
         .drop("_mid", "_pid", "_offset")
     )
+
+
+def with_neighbors(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    prev: Sequence[str] = (),
+    nxt: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add `prev_<c>` and `next_<c>`: values of the previous and next row of the same key.
+
+    Rows are ordered by `order` within each key; (key, order) must be unique.
+    Unlike a window partitioned by the key, this never puts one key in one
+    task: rows are range-partitioned on (key, order), so a key holding a large
+    share of the rows spreads over several partitions. Each partition finds
+    neighbors locally, and its first and last rows take the missing neighbor
+    from the adjacent partition's edge row (one row per partition, broadcast).
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [key, *order]
+    tagged = (
+        df.repartitionByRange(n, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    carried = list(dict.fromkeys([key, *prev, *nxt]))
+    w = Window.partitionBy("_pid").orderBy(*sort_cols)
+    local = tagged.select(
+        *df.columns,
+        "_pid",
+        *[F.lag(c).over(w).alias(f"_lp_{c}") for c in dict.fromkeys([key, *prev])],
+        *[F.lead(c).over(w).alias(f"_ln_{c}") for c in dict.fromkeys([key, *nxt])],
+        F.row_number().over(w).alias("_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy("_pid")).alias("_cnt"),
+    )
+    ordering = F.struct(*sort_cols)
+    payload = F.struct(*carried)
+    edge_order = Window.orderBy("_pid")
+    edges = (
+        tagged.groupBy("_pid")
+        .agg(F.min_by(payload, ordering).alias("_first"), F.max_by(payload, ordering).alias("_last"))
+        .select("_pid", F.lag("_last").over(edge_order).alias("_before"), F.lead("_first").over(edge_order).alias("_after"))
+    )
+    j = local.join(F.broadcast(edges), "_pid")
+    first, last = F.col("_rn") == 1, F.col("_rn") == F.col("_cnt")
+    prev_key = F.when(first, F.col(f"_before.{key}")).otherwise(F.col(f"_lp_{key}"))
+    next_key = F.when(last, F.col(f"_after.{key}")).otherwise(F.col(f"_ln_{key}"))
+    same_prev = prev_key.eqNullSafe(F.col(key)) & prev_key.isNotNull()
+    same_next = next_key.eqNullSafe(F.col(key)) & next_key.isNotNull()
+    out = [F.col(c) for c in df.columns]
+    for c in prev:
+        v = F.when(first, F.col(f"_before.{c}")).otherwise(F.col(f"_lp_{c}"))
+        out.append(F.when(same_prev, v).alias(f"prev_{c}"))
+    for c in nxt:
+        v = F.when(last, F.col(f"_after.{c}")).otherwise(F.col(f"_ln_{c}"))
+        out.append(F.when(same_next, v).alias(f"next_{c}"))
+    out.append(same_prev.alias("has_prev"))
+    return j.select(*out)

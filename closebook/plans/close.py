@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook import rules, sqlparts as S
+from closebook.functions.money import format_currency, variance_band
 from closebook.functions.dates import add_months, as_date, in_days, month_end, ts_literal
 from closebook.functions.text import (
     account_line_name,
@@ -421,6 +422,20 @@ def legacy_premium_close(
     return with_totals_row(_reconcile(tech, acct, ["line"]), "line", MEASURES)
 
 
+def premium_close_display(report: DataFrame, tolerance: str = "0.01", prefix: str = "Bs. ") -> DataFrame:
+    """The reconciliation as reviewers see it: a row label, amounts as currency text, and a
+    band per difference (`under` / `ok` / `over` at ± one cent)."""
+    label = F.when(F.col("is_total"), F.lit("TOTAL GENERAL")).otherwise(F.col("line"))
+    return report.select(
+        "line",
+        "is_total",
+        label.alias("label"),
+        *[format_currency(F.col(c), prefix).alias(c) for c in MEASURES],
+        variance_band(F.col("premium_difference"), tolerance).alias("premium_band"),
+        variance_band(F.col("commission_difference"), tolerance).alias("commission_band"),
+    )
+
+
 def standardize_lines(lines: DataFrame, accounts: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every policy line and every premium or commission account with its standard line."""
     dictionary = checked_dictionary(mapping)
@@ -598,6 +613,22 @@ u AS (
 {_REPORT_SELECT}
 """
 
+def _currency_sql(x: str) -> str:
+    return f"'Bs. ' || replace(replace(replace(format('{{:,.2f}}', {x}), ',', '#'), '.', ','), '#', '.')"
+
+
+def _band_sql(x: str) -> str:
+    return f"CASE WHEN {x} <= -0.01 THEN 'under' WHEN {x} <= 0.01 THEN 'ok' WHEN {x} > 0.01 THEN 'over' END"
+
+
+PREMIUM_CLOSE_DISPLAY_SQL = f"""
+WITH report AS ({MONTH_END_PREMIUM_CLOSE_SQL})
+SELECT line, is_total, CASE WHEN is_total THEN 'TOTAL GENERAL' ELSE line END AS label,
+       {', '.join(f"{_currency_sql(c)} AS {c}" for c in MEASURES)},
+       {_band_sql('premium_difference')} AS premium_band, {_band_sql('commission_difference')} AS commission_band
+FROM report
+"""
+
 RECONCILIATION_DRILLDOWN_SQL = f"""
 WITH {S.technical_detail_cte(S.DEFAULT_PERIOD)},
 {S.ACCOUNT_LINES_CTE}

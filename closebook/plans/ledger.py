@@ -128,23 +128,23 @@ def receipt_level_reconciliation(receipts, ledger, accounts, f1=rules.DEFAULT_F1
 
 
 def unmatched_ledger_receipts(receipts, ledger, accounts, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
-    """Premium lines whose receipt number is missing or names no receipt collected in the period."""
-    known = collected_receipts(receipts, f1, f2).select(trim_ws("cnrecibo").alias("receipt_no")).distinct().withColumn("_known", F.lit(True))
+    """Premium lines whose receipt number is missing or names no receipt collected in the period.
+
+    Lines without a number never enter the join: a null key would send all of
+    them to one task. Numbered lines are anti-joined to the period's receipts.
+    """
+    known = collected_receipts(receipts, f1, f2).select(trim_ws("cnrecibo").alias("receipt_no")).distinct()
     lines = _premium_lines(ledger, accounts, f1, f2).select(
         "co_cue", "fec_emis", "descri", receipt_number("descri").alias("receipt_no"), line_amount().cast("decimal(18,2)").alias("amount")
     )
-    return (
-        lines.join(known, "receipt_no", "left")
-        .where(F.col("_known").isNull())
-        .select(
-            "co_cue",
-            "fec_emis",
-            "descri",
-            "receipt_no",
-            "amount",
-            F.when(F.col("receipt_no").isNull(), "no_number").otherwise("not_collected").alias("reason"),
-        )
+    no_number = lines.where(F.col("receipt_no").isNull()).withColumn("reason", F.lit("no_number"))
+    not_collected = (
+        lines.where(F.col("receipt_no").isNotNull())
+        .join(known, "receipt_no", "left_anti")
+        .withColumn("reason", F.lit("not_collected"))
     )
+    cols = ["co_cue", "fec_emis", "descri", "receipt_no", "amount", "reason"]
+    return no_number.select(*cols).unionByName(not_collected.select(*cols))
 
 
 def account_open_close(ledger: DataFrame, accounts: DataFrame, d_open=dt.date(2026, 1, 2), d_close=dt.date(2026, 1, 30)) -> DataFrame:

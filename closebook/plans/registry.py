@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook import rules, sqlparts as S
 from closebook.functions.dates import as_date, as_timestamp, ts_literal
 from closebook.functions.text import contains_ci, trim_ws
-from closebook.operators.relational import consecutive_ids
+from closebook.operators.relational import consecutive_ids, with_neighbors
 from closebook.schemas import REGISTRY_COLUMNS
 from closebook.session import checkpoint_root
 
@@ -146,21 +146,19 @@ def workflow_stage(registry: DataFrame) -> DataFrame:
 def _ordered_changes(changes: DataFrame) -> DataFrame:
     """State changes once each (copies share `seq`), with the document's previous and next change.
 
-    One window per document, ordered by `changed_at` then `seq`; copies sit
-    next to each other in that order and are dropped after the window.
+    Changes are ordered per document by `changed_at` then `seq`. Neighbors
+    come from range-partitioned order rather than a window per document, so
+    a document with a very long history is still spread over many tasks.
     """
-    w = Window.partitionBy("id").orderBy("changed_at", "seq")
-    c = state_changes(changes).select("seq", "id", "Estado", "changed_at")
-    once = c.withColumn("_prev_seq", F.lag("seq").over(w)).where(
-        F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))
-    )
-    return once.select(
+    once = state_changes(changes).select("seq", "id", "Estado", "changed_at").dropDuplicates(["seq"])
+    n = with_neighbors(once, "id", ["changed_at", "seq"], prev=["Estado"], nxt=["changed_at"])
+    return n.select(
         "seq",
         "id",
         "Estado",
         "changed_at",
-        F.lag("Estado").over(w).alias("from_state"),
-        F.lead("changed_at").over(w).alias("ended_at"),
+        F.col("prev_Estado").alias("from_state"),
+        F.col("next_changed_at").alias("ended_at"),
     )
 
 

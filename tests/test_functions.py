@@ -54,3 +54,20 @@ def test_lenient_amounts(spark):
     values = ["-1234.50", " 12.5 ", "1.234,50", "#N/A", "", None, "7", "1.", ".5", "--1"]
     got = _one(spark, lenient_amount, values)
     assert [None if g is None else str(g) for g in got] == ["-1234.50", "12.50", None, None, None, None, "7.00", None, None, None]
+
+
+def test_neighbors_split_a_hot_key_across_partitions(spark):
+    from pyspark.sql import Window
+
+    from closebook.operators.relational import with_neighbors
+
+    # One key holds most rows; with 7 range partitions its rows span several of them.
+    rows = [(1 if i % 10 else (i % 3) + 2, i // 2, i, f"s{i % 5}") for i in range(400)]
+    df = spark.createDataFrame(rows, "k int, t int, seq int, v string")
+    got = with_neighbors(df, "k", ["t", "seq"], prev=["v"], nxt=["t"], partitions=7)
+    w = Window.partitionBy("k").orderBy("t", "seq")
+    want = df.select("k", "t", "seq", "v", F.lag("v").over(w).alias("prev_v"), F.lead("t").over(w).alias("next_t"))
+    key = lambda r: (r["k"], r["t"], r["seq"])
+    assert sorted([(key(r), r["prev_v"], r["next_t"]) for r in got.collect()]) == sorted(
+        [(key(r), r["prev_v"], r["next_t"]) for r in want.collect()]
+    )

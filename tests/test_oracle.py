@@ -21,6 +21,7 @@ PAIRS = [
     (jobs.technical_premiums_by_line, close.TECHNICAL_PREMIUMS_BY_LINE_SQL),
     (jobs.accounting_premiums_by_line, close.ACCOUNTING_PREMIUMS_BY_LINE_SQL),
     (jobs.month_end_premium_close, close.MONTH_END_PREMIUM_CLOSE_SQL),
+    (jobs.premium_close_display, close.PREMIUM_CLOSE_DISPLAY_SQL),
     (jobs.reconciliation_drilldown, close.RECONCILIATION_DRILLDOWN_SQL),
     (jobs.premium_close_by_month, close.PREMIUM_CLOSE_BY_MONTH_SQL),
     (jobs.legacy_premium_close, close.LEGACY_PREMIUM_CLOSE_SQL),

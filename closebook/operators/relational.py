@@ -163,3 +163,68 @@ def with_neighbors(
         out.append(F.when(same_next, v).alias(f"next_{c}"))
     out.append(same_prev.alias("has_prev"))
     return j.select(*out)
+
+
+def running_total(df: DataFrame, order: Sequence[str], weight: str, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Running sum of `weight` in the order of `order` (a unique key), on every row.
+
+    Same scheme as `consecutive_ids`: range partitions sum locally, and each
+    partition adds the total of the partitions before it.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = tagged.withColumn(
+        "_local",
+        F.sum(weight).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    offsets = (
+        tagged.groupBy("_pid")
+        .agg(F.sum(weight).alias("_s"))
+        .select(
+            "_pid",
+            F.coalesce(F.sum("_s").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        )
+    )
+    return local.join(F.broadcast(offsets), "_pid").withColumn(out_col, F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
+
+
+def exact_quantiles(counts: DataFrame, group: str, value: str, weight: str, probabilities: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group from (group, value, count) rows, with linear interpolation.
+
+    For n values the quantile p sits at 1-based rank 1 + p × (n − 1), between
+    the values at its floor and ceiling ranks. Ranks come from a running count
+    over range-partitioned (group, value) order, so no group's values are ever
+    gathered in one task. Returns one row per group with a column `q<i>` per
+    probability.
+    """
+    ranked = running_total(counts, [group, value], weight, "_end")
+    base = ranked.groupBy(group).agg(F.min(F.col("_end") - F.col(weight)).alias("_base"), F.sum(weight).alias("_n"))
+    probs = F.array(*[F.lit(float(p)) for p in probabilities])
+    targets = base.select(group, "_base", "_n", F.posexplode(probs).alias("_i", "_p"))
+    pos = F.lit(1.0) + F.col("_p") * (F.col("_n") - 1)
+    targets = targets.select(
+        group, "_i", "_base", F.floor(pos).cast("long").alias("_lo"), F.ceil(pos).cast("long").alias("_hi"), (pos - F.floor(pos)).alias("_frac")
+    )
+    r = ranked.join(F.broadcast(targets), group)
+    start = F.col("_end") - F.col("_base") - F.col(weight) + 1
+    end = F.col("_end") - F.col("_base")
+    hits_lo = (start <= F.col("_lo")) & (F.col("_lo") <= end)
+    hits_hi = (start <= F.col("_hi")) & (F.col("_hi") <= end)
+    picked = (
+        r.where(hits_lo | hits_hi)
+        .groupBy(group, "_i")
+        .agg(
+            F.max(F.when(hits_lo, F.col(value))).alias("_vlo"),
+            F.max(F.when(hits_hi, F.col(value))).alias("_vhi"),
+            F.first("_frac").alias("_frac"),
+        )
+        .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
+    )
+    return picked.groupBy(group).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(len(probabilities))])

@@ -52,7 +52,7 @@ def collected_receipts(receipts: DataFrame, f1, f2, legacy: bool = False) -> Dat
     """Receipts with status C (any case or padding) collected from f1 to f2.
 
     The period is `[f1, f2 + 1 day)`. With `legacy=True` it ends at midnight
-    of f2, as the former application compared timestamps with a bare date.
+    of f2, as the previous close system compared timestamps with a bare date.
     """
     f1, f2 = as_date(f1), as_date(f2)
     if legacy:
@@ -395,7 +395,7 @@ def legacy_premium_close(
     f1=rules.DEFAULT_F1,
     f2=rules.DEFAULT_F2,
 ) -> DataFrame:
-    """The former application's reconciliation figures, reproduced with its quirks.
+    """The previous close system's reconciliation figures, reproduced with its quirks.
 
     Receipts count up to midnight of f2; every dictionary row counts, so a
     raw name listed twice doubles; ledger names are looked up untrimmed; and
@@ -507,7 +507,7 @@ def monthly_technical_premiums(receipts: DataFrame, lines: DataFrame, covers: Da
 
 
 # ---------------------------------------------------------------------------
-# Reference queries (DuckDB), one per job, for the default period
+# Expected results as DuckDB SQL, one per job, for the default period
 # ---------------------------------------------------------------------------
 
 TECHNICAL_RECEIPT_DETAIL_SQL = f"""

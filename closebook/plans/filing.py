@@ -220,7 +220,7 @@ def filing_page(filing: DataFrame, page: int = 1, size: int = rules.PAGE_SIZE) -
 
 
 # ---------------------------------------------------------------------------
-# Reference queries (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------
 
 _NUM = r"^-?[0-9]+(\.[0-9]+)?$"

@@ -195,7 +195,7 @@ def ledger_daily_movement(ledger: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference queries (DuckDB) for the default period
+# Expected results as DuckDB SQL, for the default period
 # ---------------------------------------------------------------------------
 
 LEDGER_DETAIL_EXPORT_SQL = f"""

@@ -87,7 +87,7 @@ def motor_by_plan(receipts: DataFrame, lines: DataFrame, f1=rules.DEFAULT_F1, f2
 
 
 # ---------------------------------------------------------------------------
-# Reference queries (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------
 
 POLICY_COVERAGE_LOOKUP_SQL = f"""

@@ -2,9 +2,10 @@
 
 The per-column profile folds every column into one long table of
 (column, value) pairs and counts each distinct value once; distinct counts,
-null counts, extremes, moments, exact quartiles (percentile with
-frequencies) and the most common value all come from those counts, so the
-full extract is shuffled once however many columns it has. The
+null counts, extremes, moments, exact quartiles and the most common value
+all come from those counts, so the full extract is shuffled once however
+many columns it has. Quartiles use running counts over range-partitioned
+value order, so no column's distinct values are gathered in one task. The
 approximate variant reads the extract in one pass with mergeable sketches.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebook.operators.relational import consecutive_ids
+from closebook.operators.relational import consecutive_ids, exact_quantiles
 from closebook.schemas import POLICY_RECEIPTS as RECEIPT_SCHEMA
 
 NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType, T.DoubleType, T.FloatType)
@@ -79,7 +80,6 @@ def profile_variables(df: DataFrame) -> DataFrame:
         F.max("num").alias("max"),
         (F.sum(F.when(has_num, F.col("num") * F.col("n"))) / F.sum(F.when(has_num, F.col("n")))).alias("mean"),
         F.sum(F.when(has_num, F.col("n"))).alias("_n_num"),
-        F.percentile(F.col("num"), [0.25, 0.5, 0.75], F.when(has_num, F.col("n")).otherwise(F.lit(1))).alias("_q"),
         F.min(F.when(F.col("value").isNotNull(), F.col("len"))).cast("int").alias("min_length"),
         F.max(F.when(F.col("value").isNotNull(), F.col("len"))).cast("int").alias("max_length"),
         F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v")))).alias("_top"),
@@ -90,8 +90,8 @@ def profile_variables(df: DataFrame) -> DataFrame:
         .groupBy("column")
         .agg(F.sum(F.when(has_num, F.col("n") * (F.col("num") - F.col("_mean")) ** 2)).alias("_ss"))
     )
-    out = first.join(spread, "column")
-    q = F.col("_q")
+    quartiles = exact_quantiles(counts.where(has_num).select("column", "num", "n"), "column", "num", "n", [0.25, 0.5, 0.75])
+    out = first.join(spread, "column").join(quartiles, "column", "left")
     return out.select(
         "column",
         "n_distinct",
@@ -100,9 +100,9 @@ def profile_variables(df: DataFrame) -> DataFrame:
         "max",
         "mean",
         F.when(F.col("_n_num") > 1, F.sqrt(F.col("_ss") / (F.col("_n_num") - 1))).alias("stddev"),
-        F.when(F.col("_n_num") > 0, q[0]).alias("p25"),
-        F.when(F.col("_n_num") > 0, q[1]).alias("p50"),
-        F.when(F.col("_n_num") > 0, q[2]).alias("p75"),
+        F.col("q0").alias("p25"),
+        F.col("q1").alias("p50"),
+        F.col("q2").alias("p75"),
         "min_length",
         "max_length",
         F.col("_top.v").alias("top_value"),
@@ -175,7 +175,7 @@ def distinct_policies_by_line_approx(detail: DataFrame, rsd: float = 0.01) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference queries (DuckDB) over policy_receipts
+# Expected results as DuckDB SQL, over policy_receipts
 # ---------------------------------------------------------------------------
 
 _FIELDS = [(f.name, f.dataType) for f in RECEIPT_SCHEMA.fields]

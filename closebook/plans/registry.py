@@ -271,7 +271,7 @@ def remove_attachments(attachments: DataFrame, registry_before: DataFrame, chang
 
 
 # ---------------------------------------------------------------------------
-# Reference queries (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------
 
 _COLS = ", ".join(REGISTRY_COLUMNS)

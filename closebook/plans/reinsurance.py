@@ -82,7 +82,7 @@ def cession_variance_by_receipt(detail: DataFrame, tolerance: str = "0.01") -> D
 
 
 # ---------------------------------------------------------------------------
-# Reference queries (DuckDB) for the default period
+# Expected results as DuckDB SQL, for the default period
 # ---------------------------------------------------------------------------
 
 _CESSION_CTE = f"""{S.technical_detail_cte(S.DEFAULT_PERIOD)},

@@ -108,7 +108,7 @@ def reserve_by_month_end(
 
 
 # ---------------------------------------------------------------------------
-# Reference queries (DuckDB)
+# Expected results as DuckDB SQL
 # ---------------------------------------------------------------------------
 
 

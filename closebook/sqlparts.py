@@ -1,6 +1,6 @@
-"""Expressions shared by the DuckDB reference queries kept beside each job.
+"""Expressions shared by the DuckDB statements of each job's result.
 
-The reference queries restate each job's result in plain SQL over the same
+These statements restate each job's result in plain SQL over the same
 tables, so tests can compare the Spark plan with an independent engine.
 """
 

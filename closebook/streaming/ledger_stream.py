@@ -74,7 +74,7 @@ def latest_batch(spark: SparkSession, output_dir: str) -> DataFrame:
     return all_batches.where(F.col("batch") == last).drop("batch")
 
 
-# Reference query (DuckDB): the final result over the whole journal-line table.
+# Expected result as DuckDB SQL: the final result over the whole journal-line table.
 LEDGER_PREMIUM_STREAM_SQL = f"""
 WITH {S.ACCOUNT_LINES_CTE}
 SELECT date_trunc('month', e.fec_emis)::DATE AS month, a.standard_line,

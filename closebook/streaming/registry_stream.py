@@ -66,6 +66,6 @@ def start_registry_refresh(
     return writer.start()
 
 
-# Reference query (DuckDB): once the whole feed has arrived, the registry
+# Expected result as DuckDB SQL: once the whole feed has arrived, the registry
 # after state updates and deletions.
 REGISTRY_REFRESH_STREAM_SQL = REGISTRY_AFTER_CHANGES_SQL

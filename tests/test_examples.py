@@ -109,10 +109,10 @@ def test_reconciliation_example(spark):
     assert sum(r["premium"] for r in drill if r["source"] == "premium") == Decimal("3750.00")
     assert sum(r["premium"] for r in drill if r["source"] == "technical") == Decimal("3650.00")
     legacy = {r["line"]: r for r in close.legacy_premium_close(receipts, lines, covers, mapping, ledger, accounts).collect() if not r["is_total"]}
-    # The former close doubled a raw name listed twice and lost the untrimmed premium name.
+    # The previous close system doubled a raw name listed twice and missed the untrimmed premium name.
     assert legacy["Servicios Funerarios"]["accounting_premium"] == Decimal("160.00")
     assert "Incendio" in legacy and legacy["Incendio"]["accounting_premium"] == Decimal("0.00")
-    # R6 was collected at 23:59 on the last day: kept by the close, lost by the former one.
+    # R6 was collected at 23:59 on the last day: kept by the close, missed by the previous system.
     assert None not in legacy
 
 

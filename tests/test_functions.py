@@ -71,3 +71,20 @@ def test_neighbors_split_a_hot_key_across_partitions(spark):
     assert sorted([(key(r), r["prev_v"], r["next_t"]) for r in got.collect()]) == sorted(
         [(key(r), r["prev_v"], r["next_t"]) for r in want.collect()]
     )
+
+
+def test_exact_quantiles_match_linear_interpolation(spark):
+    import numpy as np
+
+    from closebook.operators.relational import exact_quantiles
+
+    # Groups with repeats, a single value and a long run of one value.
+    values = {"a": [5, 1, 1, 3, 9, 9, 9, 2], "b": [7], "c": [4] * 50 + [100]}
+    rows = []
+    for g, vs in values.items():
+        for v in set(vs):
+            rows.append((g, float(v), vs.count(v)))
+    counts = spark.createDataFrame(rows, "g string, v double, n long")
+    got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(counts, "g", "v", "n", [0.25, 0.5, 0.75]).collect()}
+    for g, vs in values.items():
+        assert np.allclose(got[g], np.percentile(vs, [25, 50, 75]))

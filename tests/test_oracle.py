@@ -1,4 +1,4 @@
-"""Every job against its DuckDB reference query, on sf0.01 and on the odd-rows copy."""
+"""Every job against the DuckDB statement of its result, on sf0.01 and on the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -81,12 +81,12 @@ IDS = [fn.__name__ for fn, _ in PAIRS]
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=IDS)
-def test_matches_reference_sf001(spark, sf001, job, sql):
+def test_matches_expected_sql_sf001(spark, sf001, job, sql):
     oracle.compare(job(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=IDS)
-def test_matches_reference_on_odd_rows(spark, odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd, job, sql):
     try:
         df = job(spark, odd)
     except ConflictingDictionaryError:

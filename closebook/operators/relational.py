@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +14,21 @@ from closebook.schemas import TOTAL
 from closebook.session import checkpoint_root
 
 
+def clean_names(df: DataFrame) -> DataFrame:
+    """Headers as ASCII snake_case (accents dropped); repeated names get `_2`, `_3`, ..."""
+    seen: dict[str, int] = {}
+    names = []
+    for name in df.columns:
+        ascii_name = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode()
+        snake = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", ascii_name)
+        snake = re.sub(r"[^0-9a-zA-Z]+", "_", snake).strip("_").lower() or "x"
+        if snake[0].isdigit():
+            snake = f"x{snake}"
+        seen[snake] = seen.get(snake, 0) + 1
+        names.append(snake if seen[snake] == 1 else f"{snake}_{seen[snake]}")
+    return df.toDF(*names)
+
+
 def bounded_broadcast(df: DataFrame, limit: int = rules.BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a dimension for broadcast only after counting it under `limit` rows.
 

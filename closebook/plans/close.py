@@ -231,12 +231,22 @@ def accounting_premiums_by_line(
     f1=rules.DEFAULT_F1,
     f2=rules.DEFAULT_F2,
     dictionary: DataFrame | None = None,
+    net: bool = False,
 ) -> DataFrame:
-    """Ledger premium and commission per standard line for the period."""
+    """Ledger premium and commission per standard line for the period.
+
+    Each journal line counts |debit − credit|, so a reversal adds to the
+    total. With `net=True` lines count with their sign instead (credit minus
+    debit for premium, debit minus credit for commission), so reversals offset.
+    """
     dictionary = dictionary if dictionary is not None else checked_dictionary(mapping)
     acc = bounded_broadcast(account_lines(accounts, dictionary).where(F.col("standard_line").isNotNull()))
-    lines = ledger_in_period(ledger, f1, f2).select("co_cue", line_amount().alias("amount"))
-    return _ledger_by_line(lines.join(acc, "co_cue"), ["standard_line"])
+    lines = ledger_in_period(ledger, f1, f2).select("co_cue", "monto_d", "monto_h").join(acc, "co_cue")
+    if net:
+        amount = F.when(F.col("kind") == "premium", F.col("monto_h") - F.col("monto_d")).otherwise(F.col("monto_d") - F.col("monto_h"))
+    else:
+        amount = line_amount()
+    return _ledger_by_line(lines.withColumn("amount", amount), ["standard_line"])
 
 
 def _ledger_by_line(joined: DataFrame, keys: list[str]) -> DataFrame:

@@ -88,3 +88,25 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     got = {r["g"]: (r["q0"], r["q1"], r["q2"]) for r in exact_quantiles(counts, "g", "v", "n", [0.25, 0.5, 0.75]).collect()}
     for g, vs in values.items():
         assert np.allclose(got[g], np.percentile(vs, [25, 50, 75]))
+
+
+def test_clean_names(spark):
+    from closebook.operators.relational import clean_names
+
+    df = spark.createDataFrame([(1, 2, 3, 4)], ["Código", "Saldo Inicial", "saldo_inicial", "DebeTotal"])
+    assert clean_names(df).columns == ["codigo", "saldo_inicial", "saldo_inicial_2", "debe_total"]
+
+
+def test_net_ledger_premium_offsets_reversals(spark):
+    import builders as B
+    from closebook.plans import close
+
+    accounts = B.accounts(spark, [("P1", "PRIMAS COBRADAS - Incendio"), ("C1", "Comisiones - Incendio")])
+    ledger = B.ledger(
+        spark,
+        [("P1", "2026-01-10 00:00:00", None, 0, 3650), ("P1", "2026-01-11 00:00:00", None, 100, 0), ("C1", "2026-01-10 00:00:00", None, 365, 0)],
+    )
+    mapping = B.dictionary(spark, [("Incendio", "Incendio")])
+    gross = close.accounting_premiums_by_line(ledger, accounts, mapping).first()
+    net = close.accounting_premiums_by_line(ledger, accounts, mapping, net=True).first()
+    assert (str(gross["premium"]), str(net["premium"]), str(net["commission"])) == ("3750.00", "3550.00", "365.00")

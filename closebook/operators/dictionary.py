@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook import rules
+from closebook.operators.relational import checked_once
 
 
 class ConflictingDictionaryError(ValueError):
@@ -38,11 +39,18 @@ def checked_dictionary(mapping: DataFrame, limit: int = rules.BROADCAST_ROW_LIMI
     One small aggregate both validates the dictionary and bounds its size, so
     the result is broadcast only when it is proven small.
     """
-    check = mapping_check(mapping).agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.count_if(F.col("conflicting")).alias("conflicts"),
-        F.min(F.when(F.col("conflicting"), F.col("ramo_original"))).alias("example"),
-    ).first()
+    check = checked_once(
+        mapping,
+        "dictionary",
+        lambda m: mapping_check(m)
+        .agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.count_if(F.col("conflicting")).alias("conflicts"),
+            F.min(F.when(F.col("conflicting"), F.col("ramo_original"))).alias("example"),
+        )
+        .first()
+        .asDict(),
+    )
     if check["conflicts"]:
         raise ConflictingDictionaryError(
             f"{check['conflicts']} raw line name(s) map to several standard lines, e.g. {check['example']!r}"

@@ -29,13 +29,44 @@ def clean_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+# Results of small checks (row counts, dictionary validation) by plan and by
+# the version of every input file, so unchanged inputs are checked once.
+_CHECKS: dict[tuple, object] = {}
+
+
+def input_version(df: DataFrame) -> tuple | None:
+    """The plan's semantic hash and each input file's modification time; None for in-memory data."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        stamps.append((f, int(path.getFileSystem(conf).getFileStatus(path).getModificationTime())))
+    return (df.semanticHash(), tuple(stamps))
+
+
+def checked_once(df: DataFrame, name: str, compute):
+    """`compute(df)` for this plan and input version, computed once per process."""
+    version = input_version(df)
+    if version is None:
+        return compute(df)
+    key = (name, version)
+    if key not in _CHECKS:
+        _CHECKS[key] = compute(df)
+    return _CHECKS[key]
+
+
 def bounded_broadcast(df: DataFrame, limit: int = rules.BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark a dimension for broadcast only after counting it under `limit` rows.
 
     Beyond the limit the table is returned unmarked and joins fall back to a
     shuffle (or to adaptive execution's own choice at run time).
     """
-    n = df.count()
+    n = checked_once(df, "rows", lambda d: d.count())
     return F.broadcast(df) if n <= limit else df
 
 

@@ -22,20 +22,20 @@ def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...] = (),
     dropped. Casts to the stored type are removed by the optimizer, so
     filters and column pruning still reach the file scan.
     """
-    present = set(df.columns)
-    missing = [c for c in required if c not in present]
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    missing = [c for c in required if c not in stored]
     if missing:
         raise MissingColumnsError(f"{table} lacks required columns {missing}")
-    cols = []
+    exprs = []
     for field in schema.fields:
-        if field.name in present:
-            col = F.col(field.name)
-            if df.schema[field.name].dataType != field.dataType:
-                col = col.cast(field.dataType)
-            cols.append(col.alias(field.name))
+        name = f"`{field.name}`"
+        if field.name not in stored:
+            exprs.append(f"CAST(NULL AS {field.dataType.simpleString()}) AS {name}")
+        elif stored[field.name] != field.dataType:
+            exprs.append(f"CAST({name} AS {field.dataType.simpleString()}) AS {name}")
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            exprs.append(name)
+    return df.selectExpr(*exprs)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,9 +43,25 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# Discovered file schemas by (path, modification time): each version of an
+# input has its Parquet footers read once per process, not once per job.
+_FILE_SCHEMAS: dict[tuple[str, int], T.StructType] = {}
+
+
+def _file_schema(spark: SparkSession, path: str) -> T.StructType:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    key = (path, int(fs.getFileStatus(hpath).getModificationTime()))
+    if key not in _FILE_SCHEMAS:
+        _FILE_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _FILE_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table from a folder of Parquet tables and conform it."""
-    df = spark.read.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    df = spark.read.schema(_file_schema(spark, path)).parquet(path)
     return conform(df, schemas.TABLES[name], schemas.REQUIRED[name], name)
 
 

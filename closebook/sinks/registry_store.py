@@ -60,13 +60,15 @@ class RegistryStore:
         rec = self.spark.read.parquet(os.path.join(self.root, f"version={version}", f"commit={attempt}")).first()
         return {"attempt": attempt, "high_water_mark": rec["high_water_mark"]}
 
-    def create_if_missing(self) -> int:
-        """Create version 0, an empty typed registry with high-water mark 0, when no version exists."""
+    def create_if_missing(self, initial: DataFrame | None = None) -> int:
+        """Create version 0 when no version exists: `initial` (an existing registry) or an
+        empty typed registry, with its id high-water mark."""
         versions = self.committed_versions()
         if versions:
             return versions[-1]
-        empty = self.spark.createDataFrame([], schemas.PRODUCT_DOCUMENTS)
-        self._commit(0, empty, self.spark.createDataFrame([], ATTACHMENT_SCHEMA), self.spark.createDataFrame([], "upload_id long"), 0)
+        registry = initial if initial is not None else self.spark.createDataFrame([], schemas.PRODUCT_DOCUMENTS)
+        hwm = reg.registry_high_water_mark(registry)
+        self._commit(0, registry, self.spark.createDataFrame([], ATTACHMENT_SCHEMA), self.spark.createDataFrame([], "upload_id long"), hwm)
         return 0
 
     def read(self, version: int | None = None) -> tuple[DataFrame, DataFrame, int]:
@@ -97,15 +99,16 @@ class RegistryStore:
         record = self.spark.createDataFrame([(int(high_water_mark),)], "high_water_mark long").coalesce(1)
         record.write.mode("errorifexists").parquet(os.path.join(self.root, f"version={version}", f"commit={attempt}"))
 
-    def apply(self, uploads: DataFrame, changes: DataFrame) -> int:
+    def apply(self, uploads: DataFrame, changes: DataFrame, initial: DataFrame | None = None) -> int:
         """Write the next version from the latest one, an upload batch and the change feed.
 
         New uploads get ids above the stored high-water mark, their files join
         the attachment table, state changes and deletions apply to stored
         documents, and deleted documents' files leave the attachment table.
-        Returns the new version number.
+        `initial` seeds version 0 when the store is new. Returns the new
+        version number.
         """
-        current = self.create_if_missing()
+        current = self.create_if_missing(initial)
         registry, attachments, seen, hwm = self._read_all(current)
         hwm = max(hwm, reg.registry_high_water_mark(registry))
         fresh = uploads.join(seen, "upload_id", "left_anti")

@@ -145,18 +145,18 @@ def test_registry_store_versions_and_restart(spark, sf0001, workdir):
     assert sorted(r["id"] for r in reg2.collect()) == sorted(r["id"] for r in reg1.collect())
 
 
-def test_registry_store_applies_changes_to_stored_documents(spark, sf0001, workdir):
-    t = Tables(spark, sf0001)
-    store = RegistryStore(spark, os.path.join(workdir, "registry"))
-    store.create_if_missing()
+def test_registry_store_seeded_from_existing_registry(spark, sf0001, workdir):
     from closebook.plans import registry as reg
 
-    # Seed version 1 with the stored registry, then apply the change feed.
-    store._commit(1, t.product_documents, spark.createDataFrame([], "upload_id long, file_name string, stored_name string, n_bytes long, sha256 string, empty boolean, content binary"), spark.createDataFrame([], "upload_id long"), reg.registry_high_water_mark(t.product_documents))
-    store.apply(t.document_uploads.limit(0), t.document_changes)
-    current, _, _ = store.read()
-    expected = reg.apply_changes(t.product_documents, t.document_changes)
+    t = Tables(spark, sf0001)
+    store = RegistryStore(spark, os.path.join(workdir, "registry"))
+    store.apply(t.document_uploads, t.document_changes, initial=t.product_documents)
+    current, attachments, hwm = store.read()
+    expected = reg.next_snapshot(t.product_documents, t.document_uploads, t.document_changes)
     assert sorted(map(tuple, current.collect())) == sorted(map(tuple, expected.collect()))
+    assert hwm == max(r["id"] for r in current.collect())
+    # Deleted documents lose their stored files; new uploads gain theirs.
+    assert attachments.count() == t.document_uploads.count()
 
 
 def _split_by_month(spark, df, column, out):

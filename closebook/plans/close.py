@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook import rules, sqlparts as S
 from closebook.functions.money import format_currency, variance_band
-from closebook.functions.dates import add_months, as_date, in_days, month_end, ts_literal
+from closebook.functions.dates import add_months, as_date, in_days, ts_literal
 from closebook.functions.text import (
     account_line_name,
     commission_name,

@@ -2,9 +2,11 @@
 
     python -m closebook month_end_premium_close /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/reports/close
     python -m closebook regulatory_filing_run /data/close --filings /data/filings
+    python -m closebook close_run /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/reports
 
 Without `--out` the first rows are printed. `--out` stores the result as
 Parquet (overwriting that folder); `--filings` writes the regulator's files.
+`close_run` stores every close report of the period under `--out`.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import argparse
 import inspect
 
 from closebook import jobs
+from closebook.plans.close_run import run_month_end_close
 from closebook.session import build_session
 from closebook.sinks import files
 
@@ -23,7 +26,7 @@ def _job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="closebook", description="Run a close job over a folder of Parquet tables.")
-    parser.add_argument("job", choices=_job_names())
+    parser.add_argument("job", choices=["close_run", *_job_names()])
     parser.add_argument("folder", help="folder holding <table>.parquet inputs")
     parser.add_argument("--f1", help="first day of the close period (yyyy-mm-dd)")
     parser.add_argument("--f2", help="last day of the close period (yyyy-mm-dd)")
@@ -34,6 +37,13 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
+    if args.job == "close_run":
+        if not args.out:
+            parser.error("close_run needs --out")
+        period = {k: v for k, v in (("f1", args.f1), ("f2", args.f2)) if v}
+        for name, path in run_month_end_close(spark, args.folder, args.out, **period).items():
+            print(f"{name}\t{path}")
+        return
     fn = getattr(jobs, args.job)
     kwargs = {k: v for k, v in (("f1", args.f1), ("f2", args.f2)) if v and k in inspect.signature(fn).parameters}
     result = fn(spark, args.folder, **kwargs)

@@ -304,8 +304,16 @@ def month_end_premium_close(
     """
     dictionary = checked_dictionary(mapping)
     detail = technical_receipt_detail(receipts, lines, covers, mapping, f1, f2, dictionary)
-    tech = technical_premiums_by_line(detail).withColumnRenamed("standard_line", "line")
-    acct = accounting_premiums_by_line(ledger, accounts, mapping, f1, f2, dictionary).withColumnRenamed("standard_line", "line")
+    return premium_reconciliation(
+        technical_premiums_by_line(detail), accounting_premiums_by_line(ledger, accounts, mapping, f1, f2, dictionary)
+    )
+
+
+def premium_reconciliation(technical: DataFrame, accounting: DataFrame) -> DataFrame:
+    """Both sides per standard line (each `standard_line, premium, commission`), differences
+    (ledger minus policy system) and a totals row."""
+    tech = technical.withColumnRenamed("standard_line", "line")
+    acct = accounting.withColumnRenamed("standard_line", "line")
     return with_totals_row(_reconcile(tech, acct, ["line"]), "line", MEASURES)
 
 

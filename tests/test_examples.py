@@ -173,3 +173,23 @@ def test_sheet_without_reportable_rows_files_only_closing_rows(spark):
     rows, keys = B.sheet(spark, [("999999", "1", "1", "1")]), B.keys(spark, KEYS)
     got = filing.regulatory_filing_run(rows, keys).orderBy("line_no").collect()
     assert [(r["line_no"], r["clave"], r["haber"]) for r in got] == [(1, "44090302", "0.00"), (2, "339502", "0.00")]
+
+
+def test_drilldowns_add_up_to_their_report_rows(spark, sf0001):
+    from closebook import jobs
+
+    report = {(r["line"], r["is_total"]): r for r in jobs.month_end_premium_close(spark, sf0001).collect()}
+    lines = [k[0] for k in report if not k[1]]
+    for line in [None, *sorted(x for x in lines if x is not None)[:2]]:
+        if (line, False) not in report:
+            continue
+        rows = jobs.reconciliation_drilldown(spark, sf0001, line).collect()
+        row = report[(line, False)]
+
+        def total(source, col):
+            return sum((r[col] or 0 for r in rows if r["source"] == source), Decimal(0))
+
+        assert total("technical", "premium") == row["technical_premium"]
+        assert total("technical", "commission") == row["technical_commission"]
+        assert total("premium", "premium") == row["accounting_premium"]
+        assert total("commission", "commission") == row["accounting_commission"]

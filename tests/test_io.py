@@ -219,3 +219,20 @@ def test_jdbc_reads_in_slices_with_pushdown(spark, sf0001):
     assert "PushedFilters" in plan and "EqualTo(co_cue,4101010001)" in plan and "ReadSchema: struct<co_cue:string,monto_d" in plan
     assert df.rdd.getNumPartitions() == 4
     assert df.count() == ledger.where(F.col("co_cue") == "4101010001").count()
+
+
+def test_month_end_close_run_stores_every_report(spark, sf0001, workdir):
+    from closebook.plans.close_run import run_month_end_close
+
+    paths = run_month_end_close(spark, sf0001, os.path.join(workdir, "close"))
+    stored = spark.read.parquet(paths["premium_close"]).drop("period")
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, jobs.month_end_premium_close(spark, sf0001).collect()), key=str)
+    bordereau = spark.read.parquet(paths["reinsurance_bordereau"]).drop("period")
+    assert sorted(map(tuple, bordereau.collect()), key=str) == sorted(map(tuple, jobs.reinsurance_bordereau(spark, sf0001).collect()), key=str)
+    reserve = spark.read.parquet(paths["unearned_premium_by_line"]).drop("period")
+    assert sorted(map(tuple, reserve.collect()), key=str) == sorted(map(tuple, jobs.unearned_premium_by_line(spark, sf0001).collect()), key=str)
+    assert glob.glob(os.path.join(paths["filings"], "entidad=*", "fecha_reporte=*", "D*.csv"))
+    # A second run of the same period replaces its rows instead of adding to them.
+    n_rows = stored.count()
+    run_month_end_close(spark, sf0001, os.path.join(workdir, "close"), with_filings=False)
+    assert spark.read.parquet(paths["premium_close"]).count() == n_rows

@@ -8,13 +8,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for. Adaptive execution re-plans joins and
-# coalesces small shuffle partitions at run time and splits skewed join
-# partitions; the session time zone is pinned so that date arithmetic on
-# timestamps without zone never depends on the machine.
+# Settings the jobs are tuned for. Adaptive execution re-plans joins,
+# coalesces small shuffle partitions to the advisory size (not to the core
+# count) at run time and splits skewed join partitions; the session time
+# zone is pinned so that date arithmetic on timestamps without zone never
+# depends on the machine.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

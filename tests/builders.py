@@ -1,4 +1,8 @@
-"""Small input tables built in the tests, with the library's declared schemas."""
+"""Small input tables built in the tests, with the library's declared schemas.
+
+Every row these helpers build is made up for the tests: receipt numbers,
+policies, accounts and amounts are invented, not real records.
+"""
 
 from __future__ import annotations
 

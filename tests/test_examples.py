@@ -1,4 +1,7 @@
-"""Worked examples with results derived by hand from the close's formulas."""
+"""Worked examples with results derived by hand from the close's formulas.
+
+The receipts, journal lines and sheets here are made up for the tests.
+"""
 
 from __future__ import annotations
 

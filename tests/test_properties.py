@@ -1,4 +1,7 @@
-"""Properties of the cession, reserve, totals and closing rules on generated rows."""
+"""Properties of the cession, reserve, totals and closing rules on generated rows.
+
+All rows are generated (made up) for the tests.
+"""
 
 from __future__ import annotations
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from closebook.operators.relational import consecutive_ids, exact_quantiles
 from closebook.schemas import POLICY_RECEIPTS as RECEIPT_SCHEMA
+from closebook.session import checkpoint_root
 
 NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType, T.DoubleType, T.FloatType)
 
@@ -68,9 +69,17 @@ def _long_values(df: DataFrame) -> DataFrame:
 
 
 def profile_variables(df: DataFrame) -> DataFrame:
-    """Per column: distinct and null counts, range, mean, spread, quartiles, text lengths, top value."""
-    counts = _long_values(df).groupBy("column", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.min("num").alias("num"), F.min("len").alias("len")
+    """Per column: distinct and null counts, range, mean, spread, quartiles, text lengths, top value.
+
+    The (column, value) counts are checkpointed once: every statistic reads
+    that reduced table instead of re-reading and re-folding the extract.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = (
+        _long_values(df)
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("num").alias("num"), F.min("len").alias("len"))
+        .checkpoint()
     )
     has_num = F.col("num").isNotNull()
     first = counts.groupBy("column").agg(

@@ -236,3 +236,30 @@ def test_month_end_close_run_stores_every_report(spark, sf0001, workdir):
     n_rows = stored.count()
     run_month_end_close(spark, sf0001, os.path.join(workdir, "close"), with_filings=False)
     assert spark.read.parquet(paths["premium_close"]).count() == n_rows
+
+
+def test_quarantine_lists_unreadable_cells_with_sheet_and_row(spark):
+    # Cells made up for the test: a grouped amount, a spreadsheet error and a blank opening.
+    rows = B.sheet(spark, [("220101", "1.234,50", "1", "2"), ("220102", "", "#N/A", "0"), ("220103", "5", "6", "7")])
+    got = sorted((r["row_no"], r["cell"], r["reason"]) for r in filing.trial_balance_quarantine(rows).collect())
+    assert got == [(1, "Saldo_inicial", "unreadable"), (2, "Debe", "unreadable"), (2, "Saldo_inicial", "blank")]
+
+
+def test_monthly_history_rerun_replaces_only_its_month(spark, sf0001, workdir):
+    out = os.path.join(workdir, "history")
+    history = jobs.premium_close_by_month(spark, sf0001)
+    files.write_monthly_history(history, out)
+    january = history.where(F.col("month") == dt.date(2026, 1, 1))
+    files.write_monthly_history(january.where(F.col("is_total")), out)
+    stored = spark.read.parquet(out)
+    assert stored.where(F.col("month") == dt.date(2026, 1, 1)).count() == 1
+    assert stored.where(F.col("month") != dt.date(2026, 1, 1)).count() == history.where(F.col("month") != dt.date(2026, 1, 1)).count()
+
+
+def test_ledger_landing_partitions_by_posting_day(spark, sf0001, workdir):
+    landed = jobs.ledger_landing(spark, sf0001)
+    out = os.path.join(workdir, "ledger")
+    files.land_ledger(landed, out)
+    days = {os.path.basename(p) for p in glob.glob(os.path.join(out, "posting_date=*"))}
+    assert days == {f"posting_date={r['posting_date']}" for r in landed.select("posting_date").distinct().collect()}
+    assert spark.read.parquet(out).count() == landed.count()

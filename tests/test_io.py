@@ -263,3 +263,25 @@ def test_ledger_landing_partitions_by_posting_day(spark, sf0001, workdir):
     days = {os.path.basename(p) for p in glob.glob(os.path.join(out, "posting_date=*"))}
     assert days == {f"posting_date={r['posting_date']}" for r in landed.select("posting_date").distinct().collect()}
     assert spark.read.parquet(out).count() == landed.count()
+
+
+def test_deleting_a_document_removes_its_stored_file(spark):
+    from closebook.plans import registry as reg
+
+    # Registry rows, files and changes made up for the test.
+    registry = spark.createDataFrame(
+        [(1, "a", None, None, None, None, None, None, None, None, None, "100_a.pdf", "Cargado"),
+         (2, "b", None, None, None, None, None, None, None, None, None, "200_b.pdf", "Aprobado")],
+        schemas.PRODUCT_DOCUMENTS,
+    )
+    files_ = spark.createDataFrame(
+        [(10, "a.pdf", "100_a.pdf", 3, "x", False, b"abc"), (20, "b.pdf", "200_b.pdf", 0, "y", True, b"")],
+        "upload_id long, file_name string, stored_name string, n_bytes long, sha256 string, empty boolean, content binary",
+    )
+    changes = spark.createDataFrame(
+        [(1, 2, "borrar", None, dt.datetime(2026, 1, 5)), (2, 9, "borrar", None, dt.datetime(2026, 1, 6))],
+        schemas.DOCUMENT_CHANGES,
+    )
+    kept = reg.remove_attachments(files_, registry, changes)
+    assert [r["stored_name"] for r in kept.collect()] == ["100_a.pdf"]
+    assert [r["id"] for r in reg.registry_delete(registry, changes).collect()] == [1]

@@ -173,6 +173,14 @@ def reinsurance_bordereau(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1,
     return reinsurance.reinsurance_bordereau(technical_receipt_detail(spark, folder, f1, f2))
 
 
+def bordereau_by_month(
+    spark: SparkSession, folder: str, first_month=rules.HISTORY_FIRST_MONTH, last_month=rules.HISTORY_LAST_MONTH
+) -> DataFrame:
+    """Gross, recorded and computed ceded premium per month and standard line over the history."""
+    t = Tables(spark, folder)
+    return reinsurance.bordereau_history(t.policy_receipts, t.business_lines, t.receipt_covers, t.line_mapping, first_month, last_month)
+
+
 def cession_variance_by_receipt(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
     """Recorded against computed cession per receipt, banded at one cent."""
     return reinsurance.cession_variance_by_receipt(technical_receipt_detail(spark, folder, f1, f2))

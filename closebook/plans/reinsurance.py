@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook import sqlparts as S
-from closebook.operators.dictionary import cession_rate
+from closebook import rules, sqlparts as S
+from closebook.functions.dates import add_months, as_date
+from closebook.operators.dictionary import cession_rate, checked_dictionary, standardize
+from closebook.plans.close import classify_receipts, collected_between
 from closebook.operators.relational import sum_or_zero, with_totals_row
 
 MONEY = "decimal(18,2)"
@@ -64,6 +66,44 @@ def reinsurance_bordereau(detail: DataFrame) -> DataFrame:
     return with_totals_row(by_line, "line", ["gross", "recorded_ceded", "computed_ceded", "difference"])
 
 
+def bordereau_by_month(detail_with_month: DataFrame) -> DataFrame:
+    """Per month and standard line: gross, recorded ceded, computed ceded and their difference.
+
+    `detail_with_month` holds classified receipts of several months with a
+    `month` column; one pass groups them all, no totals rows.
+    """
+    rate = cession_rate(F.col("standard_line"))
+    ceded = F.round(F.col("gross") * rate, 2).cast(MONEY)
+    return (
+        detail_with_month.groupBy("month", F.col("standard_line").alias("line"))
+        .agg(
+            sum_or_zero("gross").alias("gross"),
+            sum_or_zero("ceded").alias("recorded_ceded"),
+            sum_or_zero(ceded).alias("computed_ceded"),
+        )
+        .withColumn("difference", (F.col("recorded_ceded") - F.col("computed_ceded")).cast("decimal(28,2)"))
+    )
+
+
+def bordereau_history(
+    receipts: DataFrame,
+    lines: DataFrame,
+    covers: DataFrame,
+    mapping: DataFrame,
+    first_month=rules.HISTORY_FIRST_MONTH,
+    last_month=rules.HISTORY_LAST_MONTH,
+) -> DataFrame:
+    """The bordereau for every month from `first_month` to `last_month`, each receipt in the
+    month it was collected, from one read of the receipts."""
+    first, last = as_date(first_month), as_date(last_month)
+    detail = standardize(
+        classify_receipts(collected_between(receipts, first, add_months(last, 1)), lines, covers),
+        "line",
+        checked_dictionary(mapping),
+    ).withColumn("month", F.trunc(F.to_date("fcobro"), "month"))
+    return bordereau_by_month(detail)
+
+
 def cession_variance_by_receipt(detail: DataFrame, tolerance: str = "0.01") -> DataFrame:
     """Recorded against computed cession per receipt, banded under / ok / over at ± one cent."""
     c = cession_detail(detail)
@@ -118,6 +158,21 @@ SELECT NULL, true, CAST(coalesce(sum(gross), 0) AS DECIMAL(28,2)), CAST(coalesce
 FROM body
 """
 
+BORDEREAU_BY_MONTH_SQL = f"""
+WITH {S.technical_detail_cte("fcobro >= TIMESTAMP '2025-07-01 00:00:00' AND fcobro < TIMESTAMP '2026-04-01 00:00:00'")},
+c AS (
+  SELECT date_trunc('month', fcobro)::DATE AS month, standard_line, gross, ceded AS recorded_ceded,
+         CAST(round(gross * {S.CESSION_RATE_CASE.format(line='standard_line')}, 2) AS DECIMAL(18,2)) AS computed
+  FROM tech
+)
+SELECT month, standard_line AS line,
+       CAST(coalesce(sum(gross), 0) AS DECIMAL(28,2)) AS gross,
+       CAST(coalesce(sum(recorded_ceded), 0) AS DECIMAL(28,2)) AS recorded_ceded,
+       CAST(coalesce(sum(computed), 0) AS DECIMAL(28,2)) AS computed_ceded,
+       CAST(coalesce(sum(recorded_ceded), 0) - coalesce(sum(computed), 0) AS DECIMAL(28,2)) AS difference
+FROM c GROUP BY ALL
+"""
+
 CESSION_VARIANCE_BY_RECEIPT_SQL = f"""
 WITH {_CESSION_CTE},
 v AS (

@@ -40,6 +40,7 @@ PAIRS = [
     (jobs.ledger_landing, landing.LEDGER_LANDING_SQL),
     (jobs.quota_share_cession, reinsurance.QUOTA_SHARE_CESSION_SQL),
     (jobs.reinsurance_bordereau, reinsurance.REINSURANCE_BORDEREAU_SQL),
+    (jobs.bordereau_by_month, reinsurance.BORDEREAU_BY_MONTH_SQL),
     (jobs.cession_variance_by_receipt, reinsurance.CESSION_VARIANCE_BY_RECEIPT_SQL),
     (jobs.unearned_premium_reserve, reserves.UNEARNED_PREMIUM_RESERVE_SQL),
     (jobs.unearned_premium_by_line, reserves.UNEARNED_PREMIUM_BY_LINE_SQL),

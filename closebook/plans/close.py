@@ -358,6 +358,23 @@ def reconciliation_drilldown(
     return tech.unionByName(led)
 
 
+def classified_history(
+    receipts: DataFrame,
+    lines: DataFrame,
+    covers: DataFrame,
+    mapping: DataFrame,
+    first_month=rules.HISTORY_FIRST_MONTH,
+    last_month=rules.HISTORY_LAST_MONTH,
+    dictionary: DataFrame | None = None,
+) -> DataFrame:
+    """Receipts collected from `first_month` through `last_month`, classified like the close's
+    detail, each with `month`, the first day of its collection month."""
+    first, last = as_date(first_month), as_date(last_month)
+    dictionary = dictionary if dictionary is not None else checked_dictionary(mapping)
+    r = classify_receipts(collected_between(receipts, first, add_months(last, 1)), lines, covers)
+    return standardize(r, "line", dictionary).withColumn("month", F.trunc(F.to_date("fcobro"), "month"))
+
+
 def premium_close_by_month(
     receipts: DataFrame,
     lines: DataFrame,
@@ -376,9 +393,7 @@ def premium_close_by_month(
     first_month, last_month = as_date(first_month), as_date(last_month)
     end = add_months(last_month, 1)
     dictionary = checked_dictionary(mapping)
-    detail = standardize(
-        classify_receipts(collected_between(receipts, first_month, end), lines, covers), "line", dictionary
-    ).withColumn("month", F.trunc(F.to_date("fcobro"), "month"))
+    detail = classified_history(receipts, lines, covers, mapping, first_month, last_month, dictionary)
     tech = (
         detail.groupBy("month", "standard_line")
         .agg(sum_or_zero("gross").alias("premium"), sum_or_zero("commission").alias("commission"))

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook import rules, sqlparts as S
-from closebook.functions.dates import add_months, as_date
-from closebook.operators.dictionary import cession_rate, checked_dictionary, standardize
-from closebook.plans.close import classify_receipts, collected_between
+from closebook.operators.dictionary import cession_rate
+from closebook.plans.close import classified_history
 from closebook.operators.relational import sum_or_zero, with_totals_row
 
 MONEY = "decimal(18,2)"
@@ -95,13 +94,7 @@ def bordereau_history(
 ) -> DataFrame:
     """The bordereau for every month from `first_month` to `last_month`, each receipt in the
     month it was collected, from one read of the receipts."""
-    first, last = as_date(first_month), as_date(last_month)
-    detail = standardize(
-        classify_receipts(collected_between(receipts, first, add_months(last, 1)), lines, covers),
-        "line",
-        checked_dictionary(mapping),
-    ).withColumn("month", F.trunc(F.to_date("fcobro"), "month"))
-    return bordereau_by_month(detail)
+    return bordereau_by_month(classified_history(receipts, lines, covers, mapping, first_month, last_month))
 
 
 def cession_variance_by_receipt(detail: DataFrame, tolerance: str = "0.01") -> DataFrame:

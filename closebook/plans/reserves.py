@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook import rules, sqlparts as S
-from closebook.functions.dates import add_months, as_date
-from closebook.operators.dictionary import checked_dictionary, standardize
+from closebook.functions.dates import as_date
 from closebook.operators.relational import sum_or_zero, with_totals_row
-from closebook.plans.close import classify_receipts, collected_between
+from closebook.plans.close import classified_history
 from closebook.plans.reinsurance import cession_detail
 
 MONEY = "decimal(18,2)"
@@ -97,11 +96,7 @@ def reserve_by_month_end(
 
     One pass: each receipt is valued at the end of its own collection month.
     """
-    first_month, last_month = as_date(first_month), as_date(last_month)
-    end = add_months(last_month, 1)
-    detail = standardize(
-        classify_receipts(collected_between(receipts, first_month, end), lines, covers), "line", checked_dictionary(mapping)
-    )
+    detail = classified_history(receipts, lines, covers, mapping, first_month, last_month)
     res = unearned_premium_reserve(cession_detail(detail), valuation=F.last_day(F.to_date("fcobro")), extra=("fcobro",))
     out = _by_line(res, [F.trunc(F.to_date("fcobro"), "month").alias("month"), F.col("standard_line").alias("line")])
     return out.select("month", "line", "premium", "reserve", "reserve_ceded", "reserve_retained")

@@ -213,21 +213,25 @@ def with_neighbors(
     return j.select(*out)
 
 
-def running_total(df: DataFrame, order: Sequence[str], weight: str, out_col: str, partitions: int | None = None) -> DataFrame:
+def range_tagged(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted by `order`, tagged with their partition in `_pid`,
+    and checkpointed so every later read sees the same partitions."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+
+
+def running_total(
+    df: DataFrame, order: Sequence[str], weight: str, out_col: str, partitions: int | None = None, tagged: bool = False
+) -> DataFrame:
     """Running sum of `weight` in the order of `order` (a unique key), on every row.
 
     Same scheme as `consecutive_ids`: range partitions sum locally, and each
-    partition adds the total of the partitions before it.
+    partition adds the total of the partitions before it. With `tagged=True`
+    the input already comes from `range_tagged` on the same order.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
-    )
+    tagged = df if tagged else range_tagged(df, order, partitions)
     local = tagged.withColumn(
         "_local",
         F.sum(weight).over(Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -243,7 +247,9 @@ def running_total(df: DataFrame, order: Sequence[str], weight: str, out_col: str
     return local.join(F.broadcast(offsets), "_pid").withColumn(out_col, F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
 
 
-def exact_quantiles(counts: DataFrame, group: str, value: str, weight: str, probabilities: Sequence[float]) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame, group: str, value: str, weight: str, probabilities: Sequence[float], tagged: bool = False
+) -> DataFrame:
     """Exact quantiles per group from (group, value, count) rows, with linear interpolation.
 
     For n values the quantile p sits at 1-based rank 1 + p × (n − 1), between
@@ -252,7 +258,7 @@ def exact_quantiles(counts: DataFrame, group: str, value: str, weight: str, prob
     gathered in one task. Returns one row per group with a column `q<i>` per
     probability.
     """
-    ranked = running_total(counts, [group, value], weight, "_end")
+    ranked = running_total(counts, [group, value], weight, "_end", tagged=tagged)
     base = ranked.groupBy(group).agg(F.min(F.col("_end") - F.col(weight)).alias("_base"), F.sum(weight).alias("_n"))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
     targets = base.select(group, "_base", "_n", F.posexplode(probs).alias("_i", "_p"))

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebook.operators.relational import consecutive_ids, exact_quantiles
+from closebook.operators.relational import consecutive_ids, exact_quantiles, range_tagged
 from closebook.schemas import POLICY_RECEIPTS as RECEIPT_SCHEMA
-from closebook.session import checkpoint_root
 
 NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType, T.DoubleType, T.FloatType)
 
@@ -71,15 +70,15 @@ def _long_values(df: DataFrame) -> DataFrame:
 def profile_variables(df: DataFrame) -> DataFrame:
     """Per column: distinct and null counts, range, mean, spread, quartiles, text lengths, top value.
 
-    The (column, value) counts are checkpointed once: every statistic reads
-    that reduced table instead of re-reading and re-folding the extract.
+    The (column, value) counts are checkpointed once, range-partitioned by
+    (column, value): every statistic reads that reduced table, and the running
+    counts behind the quartiles reuse its partitions.
     """
-    checkpoint_root(df.sparkSession)
-    counts = (
+    counts = range_tagged(
         _long_values(df)
         .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("num").alias("num"), F.min("len").alias("len"))
-        .checkpoint()
+        .agg(F.count(F.lit(1)).alias("n"), F.min("num").alias("num"), F.min("len").alias("len")),
+        ["column", "num"],
     )
     has_num = F.col("num").isNotNull()
     first = counts.groupBy("column").agg(
@@ -99,7 +98,9 @@ def profile_variables(df: DataFrame) -> DataFrame:
         .groupBy("column")
         .agg(F.sum(F.when(has_num, F.col("n") * (F.col("num") - F.col("_mean")) ** 2)).alias("_ss"))
     )
-    quartiles = exact_quantiles(counts.where(has_num).select("column", "num", "n"), "column", "num", "n", [0.25, 0.5, 0.75])
+    quartiles = exact_quantiles(
+        counts.where(has_num).select("column", "num", "n", "_pid"), "column", "num", "n", [0.25, 0.5, 0.75], tagged=True
+    )
     out = first.join(spread, "column").join(quartiles, "column", "left")
     return out.select(
         "column",

@@ -37,3 +37,9 @@ def test_first_rows_use_partial_aggregation_not_windows(spark, sf001):
 def test_filing_runs_without_python_or_driver_round_trips(spark, sf001):
     plan = _plan(jobs.filings_all_entities_control(spark, sf001))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_change_feed_never_windows_by_document(spark, sf001):
+    plan = _plan(jobs.workflow_transition_check(spark, sf001))
+    assert "windowspecdefinition(id" not in plan
+    assert "_pid" in plan

@@ -106,3 +106,41 @@ def test_closing_entries_balance_and_counts_add_up(spark, rows):
         assert r["n_rows"] == r["n_unlisted"] + r["n_no_opening"] + r["n_reported"]
     control = filing.balance_control(filing.account_class_totals(filing.regulatory_filing_run(sheet, keys))).collect()
     assert all(r["result_difference"] == 0 for r in control)
+
+
+keyed_rows = st.lists(
+    st.tuples(st.sampled_from([1, 1, 1, 1, 2, 3, None]), st.integers(min_value=0, max_value=50)),
+    min_size=0,
+    max_size=60,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(keyed_rows, st.integers(min_value=1, max_value=9))
+def test_distributed_operators_match_brute_force(spark, rows, parts):
+    import numpy as np
+
+    from closebook.operators.relational import consecutive_ids, exact_quantiles, with_neighbors
+
+    data = [(k, t, i) for i, (k, t) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k int, t int, seq int")
+    # Consecutive ids follow (t, seq) order from the start value.
+    ids = {r["seq"]: r["rid"] for r in consecutive_ids(df, ["t", "seq"], "rid", start=5, partitions=parts).collect()}
+    expected = {seq: 5 + pos for pos, (_, _, seq) in enumerate(sorted(data, key=lambda x: (x[1], x[2])))}
+    assert ids == expected
+    # Neighbors within a key, in (t, seq) order.
+    got = {r["seq"]: (r["prev_t"], r["next_seq"]) for r in with_neighbors(df, "k", ["t", "seq"], prev=["t"], nxt=["seq"], partitions=parts).collect()}
+    for key in {k for k, _, _ in data}:
+        series = sorted((x for x in data if x[0] == key), key=lambda x: (x[1], x[2]))
+        for j, (_, t, seq) in enumerate(series):
+            prev_t = series[j - 1][1] if j > 0 else None
+            next_seq = series[j + 1][2] if j + 1 < len(series) else None
+            if key is None:
+                prev_t, next_seq = None, None
+            assert got[seq] == (prev_t, next_seq)
+    # Exact quantiles per key from counts.
+    counts = df.where("k IS NOT NULL").groupBy("k", "t").count().withColumnRenamed("count", "n").withColumn("t", F.col("t").cast("double"))
+    q = {r["k"]: (r["q0"], r["q1"]) for r in exact_quantiles(counts, "k", "t", "n", [0.1, 0.5]).collect()}
+    for key in {k for k, _, _ in data if k is not None}:
+        vals = [t for k, t, _ in data if k == key]
+        assert np.allclose(q[key], np.percentile(vals, [10, 50]))

@@ -285,3 +285,12 @@ def test_deleting_a_document_removes_its_stored_file(spark):
     kept = reg.remove_attachments(files_, registry, changes)
     assert [r["stored_name"] for r in kept.collect()] == ["100_a.pdf"]
     assert [r["id"] for r in reg.registry_delete(registry, changes).collect()] == [1]
+
+
+def test_csv_sheets_with_byte_order_mark_and_padded_headers(spark, workdir):
+    # A made-up sheet saved with a byte-order mark, padded headers and Windows line ends.
+    text = "﻿Codigo , Saldo_inicial,Debe,Haber,Saldo_final\r\n220101,10.00,1.00,2.00,9.00\r\n"
+    with open(os.path.join(workdir, "balance_E9_20260131.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    rows = sheets.read_csv_sheets(spark, workdir).collect()
+    assert [(r["Codigo"], r["Saldo_inicial"], r["Saldo_final"], r["row_no"]) for r in rows] == [("220101", "10.00", "9.00", 1)]

@@ -123,17 +123,27 @@ def profile_variables(df: DataFrame) -> DataFrame:
 def profile_missing(df: DataFrame, order_col: str = "cnrecibo", bins: int = 10) -> DataFrame:
     """Null share per column in each of `bins` equal row bands, rows ranked by `order_col`.
 
-    Ranks come from range-partitioned numbering, never from one global
-    window, so the ranking scales with the partitions.
+    Only the ranking key and a bitmask of null cells per row (62 columns per
+    long) are ranked and checkpointed, not the full rows. Ranks come from
+    range-partitioned numbering, never from one global window.
     """
-    n = df.count()
-    ranked = consecutive_ids(df, [order_col], "_r")
+    cols = df.columns
+    chunks = [cols[i : i + 62] for i in range(0, len(cols), 62)]
+    masks = [
+        sum((F.col(c).isNull().cast("long") * F.lit(1 << j) for j, c in enumerate(chunk)), F.lit(0).cast("long")).alias(f"_m{k}")
+        for k, chunk in enumerate(chunks)
+    ]
+    narrow = df.select(order_col, *masks)
+    n = narrow.count()
+    ranked = consecutive_ids(narrow, [order_col], "_r")
     band = (F.floor((F.col("_r") - 1) * bins / F.lit(max(n, 1))) + 1).cast("int")
-    per_band = ranked.groupBy(band.alias("band")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.sum(F.col(c).isNull().cast("long")).alias(f"_null_{i}") for i, c in enumerate(df.columns)],
-    )
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_null_{i}").alias("_nulls")) for i, c in enumerate(df.columns)])
+    null_counts = [
+        F.sum(F.shiftright(F.col(f"_m{k}"), j).bitwiseAND(F.lit(1))).alias(f"_null_{k * 62 + j}")
+        for k, chunk in enumerate(chunks)
+        for j in range(len(chunk))
+    ]
+    per_band = ranked.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("n_rows"), *null_counts)
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_null_{i}").alias("_nulls")) for i, c in enumerate(cols)])
     return per_band.select("band", "n_rows", F.inline(cells)).select(
         "band", "column", "n_rows", (F.col("_nulls") / F.col("n_rows")).cast("double").alias("null_share")
     )

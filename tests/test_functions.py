@@ -110,3 +110,23 @@ def test_net_ledger_premium_offsets_reversals(spark):
     gross = close.accounting_premiums_by_line(ledger, accounts, mapping).first()
     net = close.accounting_premiums_by_line(ledger, accounts, mapping, net=True).first()
     assert (str(gross["premium"]), str(net["premium"]), str(net["commission"])) == ("3750.00", "3550.00", "365.00")
+
+
+def test_missing_profile_on_a_wide_frame(spark):
+    from closebook.plans.profiling import profile_missing
+
+    # 70 made-up columns, more than one null bitmask holds; nulls on a pattern.
+    n_cols, n_rows = 70, 23
+    rows = [tuple([f"k{r:03d}"] + [None if (r * (c + 1)) % 7 == 0 else c for c in range(n_cols)]) for r in range(n_rows)]
+    schema = "key string, " + ", ".join(f"c{c} int" for c in range(n_cols))
+    df = spark.createDataFrame(rows, schema)
+    got = {(r["band"], r["column"]): (r["n_rows"], r["null_share"]) for r in profile_missing(df, "key", bins=4).collect()}
+    ordered = sorted(rows)
+    for rank, row in enumerate(ordered, start=1):
+        band = (rank - 1) * 4 // n_rows + 1
+        assert (band, "key") in got
+    for band in range(1, 5):
+        members = [row for rank, row in enumerate(ordered, start=1) if (rank - 1) * 4 // n_rows + 1 == band]
+        for c in range(n_cols):
+            share = sum(1 for m in members if m[c + 1] is None) / len(members)
+            assert got[(band, f"c{c}")] == (len(members), share)

@@ -1,0 +1 @@
+"""Column functions: text cleaning and extraction, dates, money display."""

@@ -1,0 +1 @@
+"""Readers: declared Parquet inputs, JDBC slices, delimited sheets and Excel workbooks."""

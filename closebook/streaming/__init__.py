@@ -1,0 +1 @@
+"""Structured Streaming jobs for journal lines and the registry change feed."""

@@ -209,10 +209,10 @@ def test_jdbc_reads_in_slices_with_pushdown(spark, sf0001):
     (
         ledger.select("line_id", "co_cue", "fec_emis", "monto_d", "monto_h")
         .write.option("createTableColumnTypes", "co_cue VARCHAR(32)")
-        .jdbc(url, "SCREN_CO", "overwrite", props)
+        .jdbc(url, "JOURNAL_LINES", "overwrite", props)
     )
     df = jdbc.read_jdbc(
-        spark, url, "SCREN_CO", props, "LINE_ID", 0, ledger.count(), 4,
+        spark, url, "JOURNAL_LINES", props, "LINE_ID", 0, ledger.count(), 4,
         columns=["CO_CUE", "MONTO_D"], where=F.col("CO_CUE") == "4101010001",
     )
     plan = df._jdf.queryExecution().executedPlan().toString()

@@ -28,6 +28,8 @@ from closebook.functions.text import (
     normalized_status,
     premium_name,
     receipt_number,
+    short_code_key,
+    text_from_short_code_key,
     trim_ws,
 )
 from closebook.operators.dictionary import checked_dictionary, mapping_check, standardize
@@ -74,6 +76,23 @@ def line_names(lines: DataFrame) -> DataFrame:
     return bounded_broadcast(lines.select("cramo", trim_ws("xdescripcion_l").alias("raw_line")))
 
 
+def _smallest_codes(c: DataFrame, extra_aggs=()) -> DataFrame:
+    """Smallest code per receipt from (cnrecibo, ccober) rows, by binary string order.
+
+    Codes of up to seven bytes are compared through an order-preserving
+    integer key, so the aggregation hashes instead of sorting; the rare longer
+    codes get their own small aggregate, broadcast when counted small, and the
+    two minimums are combined.
+    """
+    keyed = c.withColumn("_key", short_code_key("ccober"))
+    short = keyed.groupBy("cnrecibo").agg(F.min("_key").alias("_kmin"), *extra_aggs)
+    long_min = bounded_broadcast(
+        keyed.where(F.col("ccober").isNotNull() & F.col("_key").isNull()).groupBy("cnrecibo").agg(F.min("ccober").alias("_lmin"))
+    )
+    smallest = F.least(text_from_short_code_key("_kmin"), F.col("_lmin"))
+    return short.join(long_min, "cnrecibo", "left").withColumn("ccober", smallest).drop("_kmin", "_lmin")
+
+
 def coverage_pick(covers: DataFrame) -> DataFrame:
     """One row per trimmed receipt number with its smallest trimmed code.
 
@@ -81,17 +100,15 @@ def coverage_pick(covers: DataFrame) -> DataFrame:
     receipt's rows, exact repeats included; `n_codes` its distinct codes.
     """
     c = covers.select(trim_ws("cnrecibo").alias("cnrecibo"), trim_ws("ccober").alias("ccober"))
-    return c.groupBy("cnrecibo").agg(
-        F.min("ccober").alias("ccober"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("ccober").alias("n_codes"),
-    )
+    counts = c.groupBy("cnrecibo", "ccober").agg(F.count(F.lit(1)).alias("_n"))
+    picked = _smallest_codes(counts, extra_aggs=(F.sum("_n").alias("n_rows"), F.count("ccober").alias("n_codes")))
+    return picked.select("cnrecibo", "ccober", F.col("n_rows").cast("long").alias("n_rows"), F.col("n_codes").cast("long").alias("n_codes"))
 
 
 def chosen_coverage(covers: DataFrame) -> DataFrame:
     """Trimmed receipt number to its smallest trimmed non-null coverage code."""
     c = covers.select(trim_ws("cnrecibo").alias("cnrecibo"), trim_ws("ccober").alias("ccober"))
-    return c.groupBy("cnrecibo").agg(F.min("ccober").alias("ccober"))
+    return _smallest_codes(c)
 
 
 def motor_line(raw_line: Column, ccober: Column) -> Column:

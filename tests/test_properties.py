@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import builders as B
 from closebook.plans import close, filing, reinsurance, reserves
+from closebook.rules import WHITESPACE_CHARS
 
 LINES = {1: "INCENDIO", 2: "AUTOMOVIL", 3: "FIANZAS", 4: "OTRO", 5: None}
 MAPPING = [("INCENDIO", "Incendio"), ("AUTOMOVIL", "Automóviles"), ("FIANZAS", "Fianzas"),
@@ -144,3 +145,27 @@ def test_distributed_operators_match_brute_force(spark, rows, parts):
     for key in {k for k, _, _ in data if k is not None}:
         vals = [t for k, t, _ in data if k == key]
         assert np.allclose(q[key], np.percentile(vals, [10, 50]))
+
+
+code_text = st.one_of(
+    st.none(),
+    st.text(alphabet=st.sampled_from(["1", "2", "5", "9", "A", "a", "\x00", "é", "Ω", "日", " "]), min_size=0, max_size=10),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["R1", "R2", " R3", "R4 "]), code_text), min_size=0, max_size=40))
+def test_smallest_code_matches_binary_string_order(spark, rows):
+    covers = spark.createDataFrame([(k, c, None) for k, c in rows], "cnrecibo string, ccober string, mprimacob decimal(18,2)")
+    got = {r["cnrecibo"]: (r["ccober"], r["n_rows"], r["n_codes"]) for r in close.coverage_pick(covers).collect()}
+    ws = WHITESPACE_CHARS
+    expected = {}
+    for k, c in rows:
+        key = k.strip(ws)
+        codes = expected.setdefault(key, [])
+        codes.append(None if c is None else c.strip(ws))
+    assert set(got) == set(expected)
+    for key, codes in expected.items():
+        present = [c for c in codes if c is not None]
+        smallest = min(present, key=lambda s: s.encode("utf-8")) if present else None
+        assert got[key] == (smallest, len(codes), len(set(present)))

@@ -33,7 +33,7 @@ from closebook.functions.text import (
     trim_ws,
 )
 from closebook.operators.dictionary import checked_dictionary, mapping_check, standardize
-from closebook.operators.relational import bounded_broadcast, strict_sum, sum_or_zero, with_totals_row
+from closebook.operators.relational import bounded_broadcast, checked_once, strict_sum, sum_or_zero, with_totals_row
 from closebook.schemas import TOTAL
 
 MEASURES = (
@@ -80,15 +80,20 @@ def _smallest_codes(c: DataFrame, extra_aggs=()) -> DataFrame:
     """Smallest code per receipt from (cnrecibo, ccober) rows, by binary string order.
 
     Codes of up to seven bytes are compared through an order-preserving
-    integer key, so the aggregation hashes instead of sorting; the rare longer
-    codes get their own small aggregate, broadcast when counted small, and the
-    two minimums are combined.
+    integer key, so the aggregation hashes instead of sorting. Longer codes
+    are counted once per input version; only when some exist do they get
+    their own small aggregate (broadcast when under the row limit), whose
+    minimum is combined with the short codes' one.
     """
     keyed = c.withColumn("_key", short_code_key("ccober"))
     short = keyed.groupBy("cnrecibo").agg(F.min("_key").alias("_kmin"), *extra_aggs)
-    long_min = bounded_broadcast(
-        keyed.where(F.col("ccober").isNotNull() & F.col("_key").isNull()).groupBy("cnrecibo").agg(F.min("ccober").alias("_lmin"))
-    )
+    long_rows = keyed.where(F.col("ccober").isNotNull() & F.col("_key").isNull())
+    n_long = checked_once(long_rows, "rows", lambda d: d.count())
+    if not n_long:
+        return short.withColumn("ccober", text_from_short_code_key("_kmin")).drop("_kmin")
+    long_min = long_rows.groupBy("cnrecibo").agg(F.min("ccober").alias("_lmin"))
+    if n_long <= rules.BROADCAST_ROW_LIMIT:
+        long_min = F.broadcast(long_min)
     smallest = F.least(text_from_short_code_key("_kmin"), F.col("_lmin"))
     return short.join(long_min, "cnrecibo", "left").withColumn("ccober", smallest).drop("_kmin", "_lmin")
 

@@ -169,3 +169,11 @@ def test_smallest_code_matches_binary_string_order(spark, rows):
         present = [c for c in codes if c is not None]
         smallest = min(present, key=lambda s: s.encode("utf-8")) if present else None
         assert got[key] == (smallest, len(codes), len(set(present)))
+
+
+def test_smallest_code_with_long_codes(spark):
+    # Made-up codes longer than seven bytes, sharing prefixes with short ones.
+    rows = [("R1", "ABCDEFGHIJ"), ("R1", "ABCDEFGH"), ("R1", "ABCDEFG"), ("R2", "ZZZZZZZZZ1"), ("R2", "ZZZZZZZZZ0"), ("R3", "B"), ("R3", "AAAAAAAAAAAA")]
+    covers = spark.createDataFrame([(k, c, None) for k, c in rows], "cnrecibo string, ccober string, mprimacob decimal(18,2)")
+    got = {r["cnrecibo"]: r["ccober"] for r in close.coverage_pick(covers).collect()}
+    assert got == {"R1": "ABCDEFG", "R2": "ZZZZZZZZZ0", "R3": "AAAAAAAAAAAA"}

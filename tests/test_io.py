@@ -294,3 +294,14 @@ def test_csv_sheets_with_byte_order_mark_and_padded_headers(spark, workdir):
         fh.write(text)
     rows = sheets.read_csv_sheets(spark, workdir).collect()
     assert [(r["Codigo"], r["Saldo_inicial"], r["Saldo_final"], r["row_no"]) for r in rows] == [("220101", "10.00", "9.00", 1)]
+
+
+def test_command_line_runs_a_job_and_the_close(spark, sf0001, workdir, capsys):
+    from closebook.__main__ import main
+
+    out = os.path.join(workdir, "report")
+    main(["month_end_premium_close", sf0001, "--f1", "2026-01-01", "--f2", "2026-01-31", "--out", out])
+    assert spark.read.parquet(out).count() == jobs.month_end_premium_close(spark, sf0001).count()
+    main(["close_run", sf0001, "--out", os.path.join(workdir, "close")])
+    printed = capsys.readouterr().out
+    assert "premium_close\t" in printed and "filings\t" in printed

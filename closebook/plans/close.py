@@ -537,8 +537,12 @@ def unmapped_line_names(
     acc = bounded_broadcast(account_lines(accounts, dictionary).where(F.col("standard_line").isNull()).select("co_cue", "kind", "name"))
     led = ledger_in_period(ledger, f1, f2).select("co_cue", line_amount().alias("amount")).join(acc, "co_cue")
     ledger_side = (
-        _ledger_by_line(led, ["name"])
-        .join(led.groupBy("name").agg(F.count(F.lit(1)).alias("n_rows")), "name")
+        led.groupBy("name")
+        .agg(
+            sum_or_zero(F.when(F.col("kind") == "premium", F.col("amount"))).alias("premium"),
+            sum_or_zero(F.when(F.col("kind") == "commission", F.col("amount"))).alias("commission"),
+            F.count(F.lit(1)).alias("n_rows"),
+        )
         .select(F.lit("ledger").alias("side"), "name", "premium", "commission", "n_rows")
     )
     return policy.unionByName(ledger_side)

@@ -25,6 +25,7 @@ def _job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and print or store its result."""
     parser = argparse.ArgumentParser(prog="closebook", description="Run a close job over a folder of Parquet tables.")
     parser.add_argument("job", choices=["close_run", *_job_names()])
     parser.add_argument("folder", help="folder holding <table>.parquet inputs")

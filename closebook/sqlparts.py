@@ -18,19 +18,23 @@ F2 = "TIMESTAMP '2026-01-31 00:00:00'"
 
 
 def trim(x: str) -> str:
+    """Unicode white space removed from both ends of a text expression."""
     return f"trim({x}, {WS})"
 
 
 def receipt_no(x: str) -> str:
+    """Receipt number after `Nro_Recibo` or `RECIBO` and one white-space character; null if none."""
     return f"nullif(regexp_extract({x}, '(?:Nro_Recibo|RECIBO){rules.WHITESPACE_CLASS}([0-9-]+)', 1), '')"
 
 
 def premium_name(x: str, trimmed: bool = True) -> str:
+    """Line name of a premium account name; null if it is not one."""
     e = f"nullif(regexp_extract({x}, '(?:PRIMAS COBRADAS -|Prima Cobrada -){rules.WHITESPACE_CLASS}(.*)', 1), '')"
     return trim(e) if trimmed else e
 
 
 def commission_name(x: str, trimmed: bool = True) -> str:
+    """Line name of a commission account name; null if it is not one."""
     e = f"nullif(regexp_extract({x}, '(?:Comisiones -){rules.WHITESPACE_CLASS}(.*)', 1), '')"
     return trim(e) if trimmed else e
 
@@ -45,12 +49,14 @@ CESSION_RATE_CASE = (
 
 
 def collected(where_period: str) -> str:
+    """Receipt status C (any case or padding) and a period predicate."""
     return f"upper({trim('iestadorec')}) = 'C' AND {where_period}"
 
 
 # Policy-side detail of the close for a period predicate on fcobro: every
 # collected receipt with raw line, chosen coverage, line and standard line.
 def technical_detail_cte(period: str) -> str:
+    """Common table expressions ending in `tech`, the classified receipts of a period."""
     return f"""
 r AS (
   SELECT {trim('cnrecibo')} AS cnrecibo, cnpoliza, ctenedor, cramo, fcobro, fdesde, fhasta, xplan,

@@ -91,16 +91,29 @@ def reportable_accounts(rows: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def sheet_summary(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row per sheet: row counts by outcome, income, expense and the period result."""
+def sheet_summary(rows: DataFrame, keys: DataFrame, legacy: bool = False) -> DataFrame:
+    """One row per sheet: row counts by outcome, income, expense and the period result.
+
+    Null debit or credit counts as 0. With `legacy=True` a null debit or
+    credit on an income or expense row voids that total and the result, as
+    the previous filing system did; the closing rows then take the profit
+    branch with NA amounts.
+    """
     j = _listed(rows, keys)
     listed = F.col("clave").isNotNull()
     reportable = listed & F.col("opening").isNotNull()
     op = F.col("opening")
-    de = F.coalesce(F.col("debit"), F.lit(0))
-    cr = F.coalesce(F.col("credit"), F.lit(0))
-    income = sum_or_zero(F.when(reportable & F.col("clave").rlike(_class_pattern("income")), _signed("income", op, de, cr)))
-    expense = sum_or_zero(F.when(reportable & F.col("clave").rlike(_class_pattern("expense")), _signed("expense", op, de, cr)))
+    de = F.col("debit") if legacy else F.coalesce(F.col("debit"), F.lit(0))
+    cr = F.col("credit") if legacy else F.coalesce(F.col("credit"), F.lit(0))
+    is_income = reportable & F.col("clave").rlike(_class_pattern("income"))
+    is_expense = reportable & F.col("clave").rlike(_class_pattern("expense"))
+
+    def total(cond: Column, amount: Column) -> Column:
+        if not legacy:
+            return sum_or_zero(F.when(cond, amount))
+        voided = F.max(F.when(cond & amount.isNull(), F.lit(1)))
+        return F.when(voided.isNull(), sum_or_zero(F.when(cond, amount)))
+
     return (
         j.groupBy(*SHEET)
         .agg(
@@ -108,16 +121,16 @@ def sheet_summary(rows: DataFrame, keys: DataFrame) -> DataFrame:
             F.count_if(~listed).alias("n_unlisted"),
             F.count_if(listed & F.col("opening").isNull()).alias("n_no_opening"),
             F.count_if(reportable).alias("n_reported"),
-            income.alias("income"),
-            expense.alias("expense"),
+            total(is_income, _signed("income", op, de, cr)).alias("income"),
+            total(is_expense, _signed("expense", op, de, cr)).alias("expense"),
         )
         .withColumn("result", (F.col("income") - F.col("expense")).cast(TOTAL))
     )
 
 
-def period_result(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def period_result(rows: DataFrame, keys: DataFrame, legacy: bool = False) -> DataFrame:
     """Income minus expense over each sheet's reportable accounts."""
-    return sheet_summary(rows, keys).select(*SHEET, "income", "expense", "result")
+    return sheet_summary(rows, keys, legacy).select(*SHEET, "income", "expense", "result")
 
 
 def _closing_from(summary: DataFrame) -> DataFrame:
@@ -138,9 +151,9 @@ def _closing_from(summary: DataFrame) -> DataFrame:
     return summary.select(*SHEET, "n_reported", F.inline(F.when(F.col("result") < 0, loss).otherwise(profit)))
 
 
-def closing_entries(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def closing_entries(rows: DataFrame, keys: DataFrame, legacy: bool = False) -> DataFrame:
     """Two balancing entries per sheet chosen by the sign of the period result."""
-    return _closing_from(sheet_summary(rows, keys)).select(*SHEET, "seq", "clave", "opening", "debit", "credit")
+    return _closing_from(sheet_summary(rows, keys, legacy)).select(*SHEET, "seq", "clave", "opening", "debit", "credit")
 
 
 def _text(c: Column) -> Column:
@@ -148,9 +161,9 @@ def _text(c: Column) -> Column:
     return F.coalesce(c.cast(MONEY).cast("string"), F.lit("NA"))
 
 
-def filing_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def filing_rows(rows: DataFrame, keys: DataFrame, legacy: bool = False) -> DataFrame:
     """Reportable rows and closing rows of every sheet, numbered, amounts still decimal."""
-    summary = sheet_summary(rows, keys)
+    summary = sheet_summary(rows, keys, legacy)
     w = Window.partitionBy(*SHEET).orderBy("ord", "row_no")
     body = reportable_accounts(rows, keys).select(
         *SHEET, F.row_number().over(w).alias("line_no"), "clave", "opening", "debit", "credit"
@@ -161,9 +174,13 @@ def filing_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return body.unionByName(closing)
 
 
-def regulatory_filing_run(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The regulator's filing of every sheet, as text in filing order."""
-    return filing_rows(rows, keys).select(
+def regulatory_filing_run(rows: DataFrame, keys: DataFrame, legacy: bool = False) -> DataFrame:
+    """The regulator's filing of every sheet, as text in filing order.
+
+    `legacy=True` reproduces the previous system's closing rows when a
+    movement is missing (see `sheet_summary`).
+    """
+    return filing_rows(rows, keys, legacy).select(
         *SHEET,
         F.col("line_no").cast("int").alias("line_no"),
         "clave",

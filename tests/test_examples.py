@@ -196,3 +196,14 @@ def test_drilldowns_add_up_to_their_report_rows(spark, sf0001):
         assert total("technical", "commission") == row["technical_commission"]
         assert total("premium", "premium") == row["accounting_premium"]
         assert total("commission", "commission") == row["accounting_commission"]
+
+
+def test_filing_legacy_missing_movement_gives_na_closing_rows(spark):
+    # A made-up sheet whose income row has no credit amount.
+    rows = B.sheet(spark, [("550101", "0", "0", "#N/A"), ("330101", "0", "200", "0")])
+    keys = B.keys(spark, ["550101", "330101"])
+    current = filing.regulatory_filing_run(rows, keys).orderBy("line_no").collect()
+    legacy = filing.regulatory_filing_run(rows, keys, legacy=True).orderBy("line_no").collect()
+    assert [(r["clave"], r["debe"], r["haber"]) for r in current[-2:]] == [("44090403", "200.00", "0.00"), ("559502", "0.00", "200.00")]
+    assert [(r["clave"], r["debe"], r["haber"]) for r in legacy[-2:]] == [("44090302", "0.00", "NA"), ("339502", "NA", "0.00")]
+    assert filing.period_result(rows, keys, legacy=True).first()["result"] is None

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import bpe, shards, token_files, url_rules
+from closebook.llm import bpe, quality, shards, token_files, toxicity, url_rules
 from closebook.session import scratch_path
 from closebook.sources.tables import table_path
 
@@ -38,6 +38,8 @@ def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), token_files.ids_crc32("ids").alias("ids_crc32"))
 
 
+TOXIC_SCORE = 0.3
+
 URL_RULES = [
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
@@ -61,3 +63,28 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     placed = shards.shard_rows(rows, ["lang", "source", "n_chars", "doc_id"], 40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document and keep those within the usual range of their language and source."""
+    measured = quality.measure_texts(_read(spark, folder, "documents").select("doc_id", "lang", "source", "text"))
+    path = scratch_path(spark, "quality")  # the texts are read once, for the ranges and the verdicts
+    measured.write.parquet(path)
+    return quality.judge_quality(spark.read.parquet(path)).drop("lang", "source")
+
+
+def held_out() -> Column:
+    """A fixed quarter of the documents that no model is fitted on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """Fit on the labelled documents that are not held out."""
+    return toxicity.fit(_read(spark, folder, "documents"), _read(spark, folder, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity."""
+    model = toxicity_model(spark, folder)
+    scored = toxicity.score_texts(_read(spark, folder, "documents").select("doc_id", "text"), model)
+    return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))

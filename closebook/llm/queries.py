@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import bpe, quality, shards, token_files, toxicity, url_rules
+from closebook.llm import bpe, near_duplicates, quality, shards, token_files, toxicity, url_rules
 from closebook.session import scratch_path
 from closebook.sources.tables import table_path
 
@@ -88,3 +88,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity_model(spark, folder)
     scored = toxicity.score_texts(_read(spark, folder, "documents").select("doc_id", "text"), model)
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose five-word shingles overlap by 85 percent or more."""
+    return near_duplicates.near_duplicates(_read(spark, folder, "documents"), percent=85)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import bpe, near_duplicates, quality, shards, token_files, toxicity, url_rules
+from closebook.llm import bpe, decontamination, line_dedup, near_duplicates, quality, shards, token_files, toxicity, url_rules
 from closebook.session import scratch_path
 from closebook.sources.tables import table_path
 
@@ -93,3 +93,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose five-word shingles overlap by 85 percent or more."""
     return near_duplicates.near_duplicates(_read(spark, folder, "documents"), percent=85)
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the lines that repeat an earlier line up to one edit."""
+    documents = _read(spark, folder, "documents")
+    return line_dedup.count_repeated_lines(documents, line_dedup.repeated_lines(documents))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, copied or reworded."""
+    return decontamination.find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))

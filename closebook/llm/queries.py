@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import bpe, decontamination, line_dedup, near_duplicates, quality, shards, token_files, toxicity, url_rules
+from closebook.llm import bpe, decontamination, line_dedup, near_duplicates, quality, repeats, shards, token_files, toxicity, url_rules
 from closebook.session import scratch_path
 from closebook.sources.tables import table_path
 
@@ -104,3 +104,9 @@ def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold benchmark items, copied or reworded."""
     return decontamination.find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every 100-byte string that occurs earlier in the corpus, and give the digest of what is left."""
+    cleaned = repeats.remove_repeats(_read(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -101,7 +101,7 @@ def cut_at(marks: re.Pattern | None, texts: list[str]) -> tuple[list[str], np.nd
 class PieceCache:
     """Ids of pieces by hash; `encode` gives flat ids and counts for new pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         self.encode, self.limit = encode, limit
         self.clear()
 
@@ -277,8 +277,8 @@ def decode_ids(df: DataFrame, vocabulary: str, ids: str = "ids", text: str = "de
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = _tables(vocabulary)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for start in range(0, batch.num_rows, 128):
+                part = batch.slice(start, 128)
                 column = part.column(ids)
                 flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
                 count = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 # Slices hold at most this many texts, so a text's index fits in 12 bits.
 SLICE_ROWS = 4096
 

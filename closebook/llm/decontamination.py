@@ -23,7 +23,7 @@ from closebook.llm import textarrays as ta
 
 # Items per pass over the documents, and words per half window.
 BLOCK_ITEMS, HALF_WINDOW = 4000, 32
-LATENT = 256
+LATENT = 64
 _WORD_BYTES = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 # Words are looked up in a table of this many bits before their full hash is compared.
 _TABLE_BITS = np.uint64(22)
@@ -147,7 +147,7 @@ def _search(documents: DataFrame, items: DataFrame, cosine: float, copied: float
     vocabulary = Vocabulary(hashes)
     rows, n = document_frequencies(documents, vocabulary)
     weight = np.log((n + 1) / (rows + 1))
-    weight[rows > 0.05 * n + 1] = 0  # words that are everywhere do not point to an item
+    weight[rows > 0.01 * n + 1] = 0  # words that are everywhere do not point to an item
     basis = latent_basis(items, vocabulary, weight)
     words = [hashes[a:b].tolist() for a, b in zip(first, first[1:])]
     numbers = [vocabulary.numbers(hashes[a:b])[1] for a, b in zip(first, first[1:])]

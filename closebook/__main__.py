@@ -51,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.filings:
         for path in files.write_filings(result, args.filings):
             print(path)
+    elif args.out and "f1" in inspect.signature(fn).parameters:
+        first, last = (kwargs.get(k, inspect.signature(fn).parameters[k].default) for k in ("f1", "f2"))
+        files.write_period_report(result, args.out, first, last)  # other periods stay
     elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -75,36 +75,3 @@ def lenient_amount(c: Column | str, dtype: str = "decimal(18,2)") -> Column:
 def contains_ci(c: Column | str, term: str) -> Column:
     """Case-insensitive substring test; null text never matches."""
     return F.coalesce(F.lower(_col(c)).contains(F.lower(F.lit(term))), F.lit(False))
-
-
-# Codes of up to this many UTF-8 bytes map to an order-preserving integer key.
-SHORT_CODE_BYTES = 7
-
-
-def short_code_key(c: Column | str) -> Column:
-    """Order-preserving 63-bit key of a text of up to 7 UTF-8 bytes; null for longer text.
-
-    Each byte b is stored as b + 1 in 9 bits, most significant first, and
-    missing bytes are 0. Comparing keys therefore compares the texts byte by
-    byte, with a prefix before any longer text, exactly as binary string
-    order does. A `min` over these keys runs as a hash aggregate, where a
-    `min` over strings needs a sort.
-    """
-    text = _col(c)
-    raw = F.encode(text, "UTF-8")
-    n = F.octet_length(text)
-    key = F.lit(0).cast("long")
-    for i in range(SHORT_CODE_BYTES):
-        byte = F.conv(F.hex(F.substring(raw, i + 1, 1)), 16, 10).cast("long")
-        key = key + F.when(n > i, F.shiftleft(byte + 1, 9 * (SHORT_CODE_BYTES - 1 - i))).otherwise(F.lit(0).cast("long"))
-    return F.when(n <= SHORT_CODE_BYTES, key)
-
-
-def text_from_short_code_key(key: Column | str) -> Column:
-    """The text whose `short_code_key` is `key`."""
-    k = _col(key)
-    parts = []
-    for i in range(SHORT_CODE_BYTES):
-        v = F.shiftright(k, 9 * (SHORT_CODE_BYTES - 1 - i)).bitwiseAND(F.lit(511))
-        parts.append(F.when(v > 0, F.lpad(F.hex(v - 1), 2, "0")).otherwise(F.lit("")))
-    return F.when(k.isNotNull(), F.decode(F.unhex(F.concat(*parts)), "UTF-8"))

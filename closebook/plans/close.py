@@ -28,12 +28,10 @@ from closebook.functions.text import (
     normalized_status,
     premium_name,
     receipt_number,
-    short_code_key,
-    text_from_short_code_key,
     trim_ws,
 )
 from closebook.operators.dictionary import checked_dictionary, mapping_check, standardize
-from closebook.operators.relational import bounded_broadcast, checked_once, strict_sum, sum_or_zero, with_totals_row
+from closebook.operators.relational import bounded_broadcast, strict_sum, sum_or_zero, with_totals_row
 from closebook.schemas import TOTAL
 
 MEASURES = (
@@ -76,28 +74,6 @@ def line_names(lines: DataFrame) -> DataFrame:
     return bounded_broadcast(lines.select("cramo", trim_ws("xdescripcion_l").alias("raw_line")))
 
 
-def _smallest_codes(c: DataFrame, extra_aggs=()) -> DataFrame:
-    """Smallest code per receipt from (cnrecibo, ccober) rows, by binary string order.
-
-    Codes of up to seven bytes are compared through an order-preserving
-    integer key, so the aggregation hashes instead of sorting. Longer codes
-    are counted once per input version; only when some exist do they get
-    their own small aggregate (broadcast when under the row limit), whose
-    minimum is combined with the short codes' one.
-    """
-    keyed = c.withColumn("_key", short_code_key("ccober"))
-    short = keyed.groupBy("cnrecibo").agg(F.min("_key").alias("_kmin"), *extra_aggs)
-    long_rows = keyed.where(F.col("ccober").isNotNull() & F.col("_key").isNull())
-    n_long = checked_once(long_rows, "rows", lambda d: d.count())
-    if not n_long:
-        return short.withColumn("ccober", text_from_short_code_key("_kmin")).drop("_kmin")
-    long_min = long_rows.groupBy("cnrecibo").agg(F.min("ccober").alias("_lmin"))
-    if n_long <= rules.BROADCAST_ROW_LIMIT:
-        long_min = F.broadcast(long_min)
-    smallest = F.least(text_from_short_code_key("_kmin"), F.col("_lmin"))
-    return short.join(long_min, "cnrecibo", "left").withColumn("ccober", smallest).drop("_kmin", "_lmin")
-
-
 def coverage_pick(covers: DataFrame) -> DataFrame:
     """One row per trimmed receipt number with its smallest trimmed code.
 
@@ -106,14 +82,18 @@ def coverage_pick(covers: DataFrame) -> DataFrame:
     """
     c = covers.select(trim_ws("cnrecibo").alias("cnrecibo"), trim_ws("ccober").alias("ccober"))
     counts = c.groupBy("cnrecibo", "ccober").agg(F.count(F.lit(1)).alias("_n"))
-    picked = _smallest_codes(counts, extra_aggs=(F.sum("_n").alias("n_rows"), F.count("ccober").alias("n_codes")))
+    picked = counts.groupBy("cnrecibo").agg(F.min("ccober").alias("ccober"), F.sum("_n").alias("n_rows"), F.count("ccober").alias("n_codes"))
     return picked.select("cnrecibo", "ccober", F.col("n_rows").cast("long").alias("n_rows"), F.col("n_codes").cast("long").alias("n_codes"))
 
 
-def chosen_coverage(covers: DataFrame) -> DataFrame:
-    """Trimmed receipt number to its smallest trimmed non-null coverage code."""
+def chosen_coverage(covers: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Smallest trimmed non-null coverage code of each trimmed receipt number in `receipts`.
+
+    The coverages of all history are first cut to these receipts, so a close
+    aggregates one period's coverages only.
+    """
     c = covers.select(trim_ws("cnrecibo").alias("cnrecibo"), trim_ws("ccober").alias("ccober"))
-    return _smallest_codes(c)
+    return c.join(receipts.select("cnrecibo"), "cnrecibo", "left_semi").groupBy("cnrecibo").agg(F.min("ccober").alias("ccober"))
 
 
 def motor_line(raw_line: Column, ccober: Column) -> Column:
@@ -137,7 +117,7 @@ def classify_receipts(receipts: DataFrame, lines: DataFrame, covers: DataFrame,
         *extra,
     )
     r = r.join(line_names(lines), "cramo", "left")
-    r = r.join(chosen_coverage(covers), "cnrecibo", "left")
+    r = r.join(chosen_coverage(covers, r), "cnrecibo", "left")
     return r.withColumn("line", motor_line(F.col("raw_line"), F.col("ccober")))
 
 
@@ -361,6 +341,8 @@ def reconciliation_drilldown(
         F.col("gross").alias("premium"),
         F.col("commission").alias("commission"),
     )
+    if line is None:  # the report counts no ledger lines without a standard line
+        return tech
     acc = bounded_broadcast(
         account_lines(accounts, dictionary).where(F.col("standard_line").eqNullSafe(target)).select("co_cue", "kind")
     )

@@ -62,7 +62,7 @@ def run_month_end_close(
     reserve = reserves.unearned_premium_reserve(reinsurance.cession_detail(base), valuation, f2)
     files.write_period_report(reserves.unearned_premium_by_line(reserve), paths["unearned_premium_by_line"], f1, f2)
 
-    paths["ledger_extract"] = files.write_extract(ledger.ledger_detail_export(t.ledger_entries, t.ledger_accounts, f1, f2), out, f2)
+    paths["ledger_extract"] = files.write_extract(ledger.ledger_detail_export(t.ledger_entries, t.ledger_accounts, f1, f2), out)
     if with_filings:
         paths["filings"] = os.path.join(out, "filings")
         files.write_filings(filing.regulatory_filing_run(t.trial_balance_rows, t.filing_keys), paths["filings"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closebook import rules, sqlparts as S
 from closebook.functions.text import trim_ws
-from closebook.operators.relational import bounded_broadcast, first_per_key
+from closebook.operators.relational import first_per_key
 from closebook.plans.close import collected_receipts, line_names
 
 
@@ -70,10 +70,9 @@ def motor_by_policy(
         ["_policy"],
         ["row_no"],
     )
-    # One row per policy: broadcast when counted small, so a fleet policy's
-    # many receipts are never shuffled to one task; otherwise adaptive
-    # execution splits the skewed join partition.
-    j = r.join(bounded_broadcast(first), "_policy", "left")
+    # Adaptive execution broadcasts this side when it turns out small, and
+    # otherwise splits the partition of a fleet policy's many receipts.
+    j = r.join(first, "_policy", "left")
     liability = (F.col("tipo_de_ramo") == "Automovil") & (F.col("cobertura") == "RCV")
     line = F.when(F.coalesce(liability, F.lit(False)), F.lit(rules.MOTOR_LIABILITY_LINE)).otherwise(F.lit(rules.OWN_DAMAGE_LINE))
     return j.select("cnrecibo", "cnpoliza", "cobertura", line.alias("line"), "gross")

@@ -78,7 +78,7 @@ def profile_variables(df: DataFrame) -> DataFrame:
         _long_values(df)
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.min("num").alias("num"), F.min("len").alias("len")),
-        ["column", "num"],
+        ["column", "num", "value"],
     )
     has_num = F.col("num").isNotNull()
     first = counts.groupBy("column").agg(

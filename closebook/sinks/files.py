@@ -84,25 +84,20 @@ def write_extract(df: DataFrame, folder: str, run_date: dt.date | None = None) -
 
     Text values are quoted (inner quotes doubled) and numbers are not; nulls
     are written bare as NA. Written in parallel as the parts of
-    `datos-extraidos-<yyyy-mm-dd>.csv`.
+    `datos-extraidos-<yyyy-mm-dd>.csv`, which in the order of their names are
+    one file: the first part holds the header.
     """
     day = as_date(run_date or dt.date.today())
     target = os.path.join(folder, f"datos-extraidos-{day.isoformat()}.csv")
-    quoted = df.select(
-        *[
-            F.concat(F.lit('"'), F.replace(F.col(f.name), F.lit('"'), F.lit('""')), F.lit('"')).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-    (
-        quoted.write.mode("overwrite")
-        .option("sep", ";")
-        .option("header", "true")
-        .option("nullValue", "NA")
-        .option("quote", "")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(target)
-    )
+    cells = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            cell = F.concat(F.lit('"'), F.replace(f.name, F.lit('"'), F.lit('""')), F.lit('"'))
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            cell = F.date_format(f.name, "yyyy-MM-dd HH:mm:ss")
+        else:
+            cell = F.col(f.name).cast("string")
+        cells.append(F.coalesce(cell, F.lit("NA")))
+    header = df.sparkSession.createDataFrame([(";".join(df.columns),)], "value string").coalesce(1)
+    header.union(df.select(F.concat_ws(";", *cells).alias("value"))).write.mode("overwrite").text(target)
     return target

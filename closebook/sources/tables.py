@@ -42,27 +42,9 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-# Conformed inputs by (application, path, modification time): each version
-# of an input has its Parquet footers read and its plan resolved once per
-# application, not once per job. DataFrames are immutable, so sharing is safe.
-_READS: dict[tuple[str, str, str, int], DataFrame] = {}
-
-
-def _modification_time(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(hpath).getModificationTime())
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table from a folder of Parquet tables and conform it."""
-    path = table_path(folder, name)
-    key = (spark.sparkContext.applicationId, name, path, _modification_time(spark, path))
-    if key not in _READS:
-        df = spark.read.parquet(path)
-        _READS[key] = conform(df, schemas.TABLES[name], schemas.REQUIRED[name], name)
-    return _READS[key]
+    return conform(spark.read.parquet(table_path(folder, name)), schemas.TABLES[name], schemas.REQUIRED[name], name)
 
 
 class Tables:

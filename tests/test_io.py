@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import csv
 import glob
 import io
 import os
@@ -16,6 +17,7 @@ from closebook import jobs, schemas
 from closebook.plans import close, filing
 from closebook.sinks import files
 from closebook.sinks.registry_store import RegistryStore
+from closebook.sources.tables import read_table
 from closebook.sources import jdbc, sheets
 from closebook.sources.tables import MissingColumnsError, Tables, conform
 from closebook.streaming import ledger_stream, registry_stream
@@ -81,7 +83,7 @@ def test_landing_partitions_and_quarantine(spark, sf0001, workdir):
 def test_extract_file_has_header_na_and_quotes(spark, sf0001, workdir):
     target = files.write_extract(jobs.ledger_detail_export(spark, sf0001), workdir, dt.date(2026, 2, 3))
     assert target.endswith("datos-extraidos-2026-02-03.csv")
-    text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(target, "part-*.csv"))))
+    text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(target, "part-*"))))
     lines = text.splitlines()
     assert lines[0] == "co_cue;des_cue;receipt_no;fec_emis;descri;monto_d;monto_h;saldo"
     assert any(";NA;" in line for line in lines[1:])
@@ -305,3 +307,31 @@ def test_command_line_runs_a_job_and_the_close(spark, sf0001, workdir, capsys):
     main(["close_run", sf0001, "--out", os.path.join(workdir, "close")])
     printed = capsys.readouterr().out
     assert "premium_close\t" in printed and "filings\t" in printed
+
+
+def test_wide_sheets_and_quoted_line_breaks(spark, workdir):
+    # Sheet made up for the test: the account code stands in column 70, and a cell holds a line break.
+    names = [f"x{i}" for i in range(69)] + ["Codigo", "Debe"]
+    cells = ["0"] * 69 + ["220101", '"1\n2"']
+    with open(os.path.join(workdir, "balance_ACME_20260131.csv"), "w") as fh:
+        fh.write(",".join(names) + "\n" + ",".join(cells) + "\n")
+    rows = sheets.read_csv_sheets(spark, workdir).collect()
+    assert [(r["row_no"], r["Codigo"], r["Debe"]) for r in rows] == [(1, "220101", "1\n2")]
+
+
+def test_extract_keeps_separators_quotes_and_line_breaks(spark, workdir):
+    # Texts made up for the test.
+    texts = ["a;b", 'say "x"', "two\nlines", None]
+    target = files.write_extract(spark.createDataFrame([(t, 1) for t in texts], "descri string, n int"), workdir)
+    text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(target, "part-*"))))
+    assert "\0" not in text and text.count("descri;n") == 1
+    assert sorted(r for r in csv.reader(text.splitlines(keepends=True), delimiter=";")) == sorted([["descri", "n"], *([t or "NA", "1"] for t in texts)])
+
+
+def test_files_added_inside_a_partition_are_seen(spark, workdir):
+    path = os.path.join(workdir, "business_lines.parquet")
+    rows = lambda n: spark.createDataFrame([(n, f"line {n}", 1)], "cramo int, xdescripcion_l string, part int")
+    rows(1).write.partitionBy("part").parquet(path)
+    assert read_table(spark, workdir, "business_lines").count() == 1
+    rows(2).write.mode("append").partitionBy("part").parquet(path)
+    assert read_table(spark, workdir, "business_lines").count() == 2

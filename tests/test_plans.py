@@ -43,3 +43,11 @@ def test_change_feed_never_windows_by_document(spark, sf001):
     plan = _plan(jobs.workflow_transition_check(spark, sf001))
     assert "windowspecdefinition(id" not in plan
     assert "_pid" in plan
+
+
+def test_a_text_column_is_profiled_in_several_partitions(spark):
+    from closebook.operators.relational import range_tagged
+
+    # The counts of one text column: no numbers, so only the values can spread them.
+    counts = spark.range(2000).selectExpr("'a' AS column", "CAST(NULL AS double) AS num", "CAST(id AS string) AS value")
+    assert range_tagged(counts, ["column", "num", "value"], 4).select("_pid").distinct().count() == 4

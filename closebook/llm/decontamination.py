@@ -24,6 +24,7 @@ from closebook.llm import textarrays as ta
 # Items per pass over the documents, and words per half window.
 BLOCK_ITEMS, HALF_WINDOW = 4000, 32
 LATENT = 64
+TELLING_WORDS = 12
 _WORD_BYTES = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 # Words are looked up in a table of this many bits before their full hash is compared.
 _TABLE_BITS = np.uint64(22)
@@ -146,11 +147,13 @@ def _search(documents: DataFrame, items: DataFrame, cosine: float, copied: float
         return documents.sparkSession.createDataFrame([], schema)
     vocabulary = Vocabulary(hashes)
     rows, n = document_frequencies(documents, vocabulary)
-    weight = np.log((n + 1) / (rows + 1))
-    weight[rows > 0.01 * n + 1] = 0  # words that are everywhere do not point to an item
-    basis = latent_basis(items, vocabulary, weight)
+    weight = np.log((n + 1) / (rows + 1)) + 1e-3
     words = [hashes[a:b].tolist() for a, b in zip(first, first[1:])]
     numbers = [vocabulary.numbers(hashes[a:b])[1] for a, b in zip(first, first[1:])]
+    # Only the rarest words of each item point to it; the others weigh nothing.
+    telling = np.unique([i for w in numbers for i in sorted(set(w.tolist()), key=lambda i: (-weight[i], i))[:TELLING_WORDS]])
+    weight[np.setdiff1d(np.arange(len(weight)), telling)] = 0
+    basis = latent_basis(items, vocabulary, weight)
     vectors = np.stack([(weight[w][:, None] * basis[w]).sum(0) for w in numbers])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     vectors = vectors.astype(np.float32)
@@ -158,7 +161,7 @@ def _search(documents: DataFrame, items: DataFrame, cosine: float, copied: float
         told, cut = _words(pa.array(held[answer], pa.string()))
         answers = [set(told[a:b].tolist()) for a, b in zip(cut, cut[1:])]
     else:
-        answers = [set(vocabulary.hashes[sorted(set(w.tolist()), key=lambda i: -weight[i])[: max(3, len(w) // 8)]].tolist()) for w in numbers]
+        answers = [set(vocabulary.hashes[sorted(set(w.tolist()), key=lambda i: (-weight[i], i))[: max(3, len(w) // 8)]].tolist()) for w in numbers]
     ids = held["item_id"].tolist()
     scaled = (weight[:, None] * basis).astype(np.float32)
 

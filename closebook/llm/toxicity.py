@@ -148,10 +148,8 @@ class Model:
                 state, written = self.grammar[state][(s,)]
                 if s in (INSULT, THREAT):
                     row[4] += 1
-                    if len(written) == 1:
-                        row[0] += w
-                    for mark in written[1:]:
-                        row[FEATURES.index(mark)] += w
+                    # The first mark counts: a denial or report takes the edge off an aimed insult.
+                    row[FEATURES.index(written[1]) if len(written) > 1 else 0] += w
         out[:, :5] = np.log1p(out[:, :5])
         out[:, 5] /= np.maximum(clauses, 1)
         return out

@@ -1,20 +1,21 @@
 """Writing reports, landed tables, filings and extracts.
 
-Reruns replace exactly what they produce: every table is written with
-dynamic partition overwrite, so a rerun of one period, month, day or sheet
-rewrites only its own partitions and leaves the others in place.
+Reruns replace exactly what they produce: a rerun of one period, month, day or
+sheet rewrites only its own rows or file and leaves the others in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closebook.functions.dates import as_date
+from closebook.functions.dates import as_date, in_days
+from closebook.session import scratch_path
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet", **options) -> None:
@@ -35,47 +36,94 @@ def write_monthly_history(df: DataFrame, path: str) -> None:
     _overwrite_partitions(df, path, "month")
 
 
-def land_receipts(landed: DataFrame, path: str, quarantine_path: str) -> None:
-    """Store landed receipts by collection month, and quarantined rows with their reason apart."""
+def _replace_period(rows: DataFrame, path: str, partition: str, posted: str, f1, f2) -> None:
+    """Replace exactly the rows with `posted` from f1 to f2 in a table partitioned by `partition`.
+
+    A partition may reach beyond the period (a month landed in two halves):
+    its stored rows outside the period are written back with the new ones. A
+    partition of the period that no longer has rows is left empty.
+    """
+    spark = rows.sparkSession
+    stored_dates = _partition_dates(spark, path, partition)
+    first, last = as_date(f1), as_date(f2)
+    start = first.replace(day=1) if partition == "collection_month" else first
+    touched = [d for d in stored_dates if start <= d <= last]
+    if touched:
+        stored = spark.read.schema(rows.schema).parquet(path).where(F.col(partition).isin(touched))
+        outside = stored.where(~F.coalesce(in_days(posted, first, last), F.lit(False)))
+        rows = rows.unionByName(outside.select(*rows.columns))
+    staged = scratch_path(spark, "landing")
+    rows.write.parquet(staged)  # read from here, as the table is about to change
+    rows = spark.read.schema(rows.schema).parquet(staged)
+    _overwrite_partitions(rows, path, partition)
+    filled = {r[0] for r in rows.where(F.col(partition).isin(touched)).select(partition).distinct().collect()} if touched else set()
+    for day in touched:
+        if day not in filled:
+            rows.drop(partition).limit(0).write.mode("overwrite").parquet(os.path.join(path, f"{partition}={day.isoformat()}"))
+
+
+def _partition_dates(spark, path: str, partition: str) -> list[dt.date]:
+    """Dates of the partition folders under `path` (a file listing; none if the table is new)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath(path, f"{partition}=*-*")) or []
+    return sorted(dt.date.fromisoformat(st.getPath().getName().split("=", 1)[1]) for st in found)
+
+
+def land_receipts(landed: DataFrame, path: str, quarantine_path: str, f1, f2) -> None:
+    """Store the period's landed receipts by collection month, and quarantined rows with their reason apart.
+
+    A rerun replaces the period's rows in both tables, so a receipt that has
+    been corrected leaves quarantine.
+    """
     from closebook.plans.landing import quarantine_reason
 
-    _overwrite_partitions(landed.where(~F.col("quarantined")).drop("quarantined"), path, "collection_month")
+    good = landed.where(~F.col("quarantined")).drop("quarantined")
     bad = landed.where(F.col("quarantined")).drop("quarantined").withColumn("reason", quarantine_reason())
-    _overwrite_partitions(bad, quarantine_path, "collection_month")
+    _replace_period(good, path, "collection_month", "fcobro", f1, f2)
+    _replace_period(bad, quarantine_path, "collection_month", "fcobro", f1, f2)
 
 
-def land_ledger(landed: DataFrame, path: str) -> None:
-    """Store landed journal lines by posting date; a rerun replaces only the period's days."""
-    _overwrite_partitions(landed, path, "posting_date")
+def land_ledger(landed: DataFrame, path: str, f1, f2) -> None:
+    """Store the period's journal lines by posting date; a rerun replaces exactly the period's days."""
+    _replace_period(landed, path, "posting_date", "fec_emis", f1, f2)
 
 
 def write_filings(filing: DataFrame, path: str) -> list[str]:
     """Write one `;`-delimited file per sheet, without header, rows in filing order.
 
-    Each sheet goes to `<path>/entidad=<entity>/fecha_reporte=<date>/D<ddmmyyyy>.csv`.
-    Rows are shuffled by sheet and sorted within it, so one task writes each
-    sheet's single file; a rerun of a sheet replaces its folder. Returns the
+    Each sheet becomes `<path>/entidad=<entity>/D<ddmmyyyy>.csv`; a rerun
+    replaces that file. Rows are shuffled by sheet and sorted within it, so one
+    task writes each file, first in a folder of this run's own. Returns the
     files written.
     """
     ordered = filing.repartition("entidad", "fecha_reporte").sortWithinPartitions("entidad", "fecha_reporte", "line_no")
     cols = ["entidad", "fecha_reporte", "clave", "fecha", "saldo_inicial", "debe", "haber"]
-    _overwrite_partitions(ordered.select(*cols), path, "entidad", "fecha_reporte", fmt="csv", sep=";", header="false", nullValue="NA")
-    return _name_filing_files(filing.sparkSession, path)
+    staged = os.path.join(path, f"_staged-{uuid.uuid4().hex}")
+    ordered.select(*cols).write.partitionBy("entidad", "fecha_reporte").options(sep=";", header="false", nullValue="NA").csv(staged)
+    return _publish_filings(filing.sparkSession, staged, path)
 
 
-def _name_filing_files(spark, path: str) -> list[str]:
-    """Rename each sheet's part file, just written, to D<ddmmyyyy>.csv (file listing only)."""
+def _publish_filings(spark, staged: str, path: str) -> list[str]:
+    """Move each sheet's file from this run's folder to its entity's folder, replacing an earlier one."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path
-    fs = hpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(conf)
+    context = hadoop.FileContext.getFileContext(fs.getUri(), conf)
+    rename = getattr(hadoop, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
     written = []
-    for status in fs.globStatus(hpath(path, "entidad=*/fecha_reporte=*/part-*")) or []:
+    for status in fs.globStatus(hadoop.Path(staged, "entidad=*/fecha_reporte=*/part-*")) or []:
         part = status.getPath()
-        folder = part.getParent()
-        day = dt.date.fromisoformat(folder.getName().split("=", 1)[1])
-        target = hpath(folder, f"D{day.strftime('%d%m%Y')}.csv")
-        fs.rename(part, target)
+        day = dt.date.fromisoformat(part.getParent().getName().split("=", 1)[1])
+        entity = hadoop.Path(path, part.getParent().getParent().getName())
+        fs.mkdirs(entity)
+        target = hadoop.Path(entity, f"D{day.strftime('%d%m%Y')}.csv")
+        context.rename(fs.makeQualified(part), fs.makeQualified(target), replace)
         written.append(target.toString())
+    fs.delete(hadoop.Path(staged), True)
     return written
 
 

@@ -8,7 +8,12 @@ high-water mark) is complete. A run that stops before committing leaves an
 attempt nobody reads; the rerun computes the same version number from the
 same committed input and writes a fresh attempt, so ids and rows are never
 duplicated. Every version also keeps the ids of all uploads ever
-registered, so running the same batch again after a commit adds nothing.
+registered, so running the same batch again after a commit adds nothing, and
+the id high-water mark at which each change first arrived: a change concerns
+documents that existed then, never one that got its id later.
+
+Attachments are stored once, by the version that took them in; a version lists
+the uploads whose files it still holds.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from closebook import schemas
 from closebook.plans import registry as reg
 
 ATTACHMENT_SCHEMA = "upload_id long, file_name string, stored_name string, n_bytes long, sha256 string, empty boolean, content binary"
+CHANGE_MARKS_SCHEMA = "seq long, mark long"
 
 
 class RegistryStore:
@@ -67,36 +73,50 @@ class RegistryStore:
         if versions:
             return versions[-1]
         registry = initial if initial is not None else self.spark.createDataFrame([], schemas.PRODUCT_DOCUMENTS)
-        hwm = reg.registry_high_water_mark(registry)
-        self._commit(0, registry, self.spark.createDataFrame([], ATTACHMENT_SCHEMA), self.spark.createDataFrame([], "upload_id long"), hwm)
+        none = self.spark.createDataFrame([], "upload_id long")
+        self._commit(0, {
+            "registry": registry.select(*schemas.REGISTRY_COLUMNS),
+            "attachments": self.spark.createDataFrame([], ATTACHMENT_SCHEMA),
+            "attachments_held": none,
+            "uploads_seen": none,
+            "change_marks": self.spark.createDataFrame([], CHANGE_MARKS_SCHEMA),
+        })
         return 0
 
     def read(self, version: int | None = None) -> tuple[DataFrame, DataFrame, int]:
         """(registry, attachments, id high-water mark) of a committed version (default: the latest)."""
-        registry, attachments, _, hwm = self._read_all(version)
+        registry, attachments, _, _, hwm = self._read_all(version)
         return registry, attachments, hwm
 
+    def _base(self, version: int) -> str:
+        """Folder of a version's committed attempt."""
+        return os.path.join(self.root, f"version={version}", f"attempt={self._commits(version)[0]}")
+
     def _read_all(self, version: int | None = None):
         versions = self.committed_versions()
         if not versions:
             raise FileNotFoundError(f"no committed registry version under {self.root}")
         v = versions[-1] if version is None else version
         rec = self._commit_record(v)
-        base = os.path.join(self.root, f"version={v}", f"attempt={rec['attempt']}")
+        base = self._base(v)
+        stored = [os.path.join(self._base(n), "attachments") for n in versions if n <= v]
+        held = self.spark.read.schema("upload_id long").parquet(os.path.join(base, "attachments_held"))
         return (
             self.spark.read.schema(schemas.PRODUCT_DOCUMENTS).parquet(os.path.join(base, "registry")),
-            self.spark.read.schema(ATTACHMENT_SCHEMA).parquet(os.path.join(base, "attachments")),
+            self.spark.read.schema(ATTACHMENT_SCHEMA).parquet(*stored).join(held, "upload_id", "left_semi"),
             self.spark.read.schema("upload_id long").parquet(os.path.join(base, "uploads_seen")),
+            self.spark.read.schema(CHANGE_MARKS_SCHEMA).parquet(os.path.join(base, "change_marks")),
             rec["high_water_mark"],
         )
 
-    def _commit(self, version: int, registry: DataFrame, attachments: DataFrame, seen: DataFrame, high_water_mark: int) -> None:
+    def _commit(self, version: int, tables: dict[str, DataFrame], high_water_mark: int | None = None) -> None:
+        """Write a version's tables, then its commit record; by default the mark is the highest id written."""
         attempt = uuid.uuid4().hex
         base = os.path.join(self.root, f"version={version}", f"attempt={attempt}")
-        registry.select(*schemas.REGISTRY_COLUMNS).write.parquet(os.path.join(base, "registry"))
-        attachments.write.parquet(os.path.join(base, "attachments"))
-        seen.write.parquet(os.path.join(base, "uploads_seen"))
-        record = self.spark.createDataFrame([(int(high_water_mark),)], "high_water_mark long").coalesce(1)
+        for name, table in tables.items():
+            table.write.parquet(os.path.join(base, name))
+        highest = reg.registry_high_water_mark(self.spark.read.schema(schemas.PRODUCT_DOCUMENTS).parquet(os.path.join(base, "registry")))
+        record = self.spark.createDataFrame([(max(highest, high_water_mark or 0),)], "high_water_mark long").coalesce(1)
         record.write.mode("errorifexists").parquet(os.path.join(self.root, f"version={version}", f"commit={attempt}"))
 
     def apply(self, uploads: DataFrame, changes: DataFrame, initial: DataFrame | None = None) -> int:
@@ -109,12 +129,17 @@ class RegistryStore:
         version number.
         """
         current = self.create_if_missing(initial)
-        registry, attachments, seen, hwm = self._read_all(current)
-        hwm = max(hwm, reg.registry_high_water_mark(registry))
+        registry, attachments, seen, marks, hwm = self._read_all(current)
         fresh = uploads.join(seen, "upload_id", "left_anti")
-        nxt = reg.next_snapshot(registry, fresh, changes, hwm)
-        new_hwm = max(hwm, nxt.agg(F.max("id")).first()[0] or 0)
-        kept = reg.remove_attachments(attachments, registry, changes)
-        files = kept.unionByName(reg.attachment_table(fresh))
-        self._commit(current + 1, nxt, files, seen.unionByName(fresh.select("upload_id")), new_hwm)
+        new_marks = changes.select("seq").distinct().join(marks, "seq", "left_anti").withColumn("mark", F.lit(hwm).cast("long"))
+        marks = marks.unionByName(new_marks)
+        known = changes.join(marks, "seq").where(F.col("id") <= F.col("mark")).select(*changes.columns)
+        held = reg.remove_attachments(attachments, registry, known).select("upload_id")
+        self._commit(current + 1, {
+            "registry": reg.next_snapshot(registry, fresh, known, hwm),
+            "attachments": reg.attachment_table(fresh),
+            "attachments_held": held.unionByName(fresh.select("upload_id")),
+            "uploads_seen": seen.unionByName(fresh.select("upload_id")),
+            "change_marks": marks,
+        }, hwm)
         return current + 1

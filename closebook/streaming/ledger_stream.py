@@ -34,7 +34,7 @@ def start_ledger_premium_stream(
     checkpoint_dir: str,
     output_dir: str,
     path_glob: str = "*.parquet",
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; results land in `output_dir/batch=<id>`, one full table per batch."""

@@ -46,7 +46,7 @@ def start_registry_refresh(
     checkpoint_dir: str,
     output_dir: str,
     path_glob: str = "*.parquet",
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the refresh; snapshots land in `output_dir/batch=<id>`."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import builders as B
 from closebook import jobs, schemas
-from closebook.plans import close, filing
+from closebook.plans import close, filing, landing
 from closebook.sinks import files
 from closebook.sinks.registry_store import RegistryStore
 from closebook.sources.tables import read_table
@@ -42,7 +42,7 @@ def test_filing_files_one_per_sheet_in_order_and_rerun_replaces(spark, workdir):
     out = os.path.join(workdir, "filings")
     written = files.write_filings(filing.regulatory_filing_run(rows, keys), out)
     assert len(written) == 2
-    e1 = glob.glob(os.path.join(out, "entidad=E1", "fecha_reporte=2026-01-31", "D31012026.csv"))
+    e1 = glob.glob(os.path.join(out, "entidad=E1", "D31012026.csv"))
     assert len(e1) == 1
     assert open(e1[0]).read().splitlines() == [
         "330101;31-01-2026;0.00;200.00;0.00",
@@ -53,7 +53,7 @@ def test_filing_files_one_per_sheet_in_order_and_rerun_replaces(spark, workdir):
     rerun = B.sheet(spark, [("220101", "5", "0", "0")], "E1")
     files.write_filings(filing.regulatory_filing_run(rerun, keys), out)
     assert open(e1[0]).read().splitlines()[0] == "220101;31-01-2026;5.00;0.00;0.00"
-    assert len(glob.glob(os.path.join(out, "entidad=*", "*", "*.csv"))) == 2
+    assert len(glob.glob(os.path.join(out, "*", "*.csv"))) == 2 == len(os.listdir(out))
 
 
 def test_period_report_rerun_replaces_only_its_period(spark, sf0001, workdir):
@@ -70,7 +70,7 @@ def test_period_report_rerun_replaces_only_its_period(spark, sf0001, workdir):
 
 def test_landing_partitions_and_quarantine(spark, sf0001, workdir):
     landed = jobs.receipts_landing(spark, sf0001)
-    files.land_receipts(landed, os.path.join(workdir, "receipts"), os.path.join(workdir, "quarantine"))
+    files.land_receipts(landed, os.path.join(workdir, "receipts"), os.path.join(workdir, "quarantine"), "2026-01-01", "2026-01-31")
     good = spark.read.parquet(os.path.join(workdir, "receipts"))
     bad_path = os.path.join(workdir, "quarantine")
     bad = spark.read.parquet(bad_path) if os.path.exists(bad_path) else None
@@ -233,7 +233,7 @@ def test_month_end_close_run_stores_every_report(spark, sf0001, workdir):
     assert sorted(map(tuple, bordereau.collect()), key=str) == sorted(map(tuple, jobs.reinsurance_bordereau(spark, sf0001).collect()), key=str)
     reserve = spark.read.parquet(paths["unearned_premium_by_line"]).drop("period")
     assert sorted(map(tuple, reserve.collect()), key=str) == sorted(map(tuple, jobs.unearned_premium_by_line(spark, sf0001).collect()), key=str)
-    assert glob.glob(os.path.join(paths["filings"], "entidad=*", "fecha_reporte=*", "D*.csv"))
+    assert glob.glob(os.path.join(paths["filings"], "entidad=*", "D*.csv"))
     # A second run of the same period replaces its rows instead of adding to them.
     n_rows = stored.count()
     run_month_end_close(spark, sf0001, os.path.join(workdir, "close"), with_filings=False)
@@ -261,7 +261,7 @@ def test_monthly_history_rerun_replaces_only_its_month(spark, sf0001, workdir):
 def test_ledger_landing_partitions_by_posting_day(spark, sf0001, workdir):
     landed = jobs.ledger_landing(spark, sf0001)
     out = os.path.join(workdir, "ledger")
-    files.land_ledger(landed, out)
+    files.land_ledger(landed, out, "2026-01-01", "2026-01-31")
     days = {os.path.basename(p) for p in glob.glob(os.path.join(out, "posting_date=*"))}
     assert days == {f"posting_date={r['posting_date']}" for r in landed.select("posting_date").distinct().collect()}
     assert spark.read.parquet(out).count() == landed.count()
@@ -335,3 +335,50 @@ def test_files_added_inside_a_partition_are_seen(spark, workdir):
     assert read_table(spark, workdir, "business_lines").count() == 1
     rows(2).write.mode("append").partitionBy("part").parquet(path)
     assert read_table(spark, workdir, "business_lines").count() == 2
+
+
+def test_landing_replaces_exactly_its_period(spark, workdir):
+    # Receipts made up for the test; B arrives without a premium and is corrected later.
+    def land(rows, f1, f2):
+        landed = landing.receipts_landing(B.receipts(spark, rows), f1, f2)
+        files.land_receipts(landed, os.path.join(workdir, "good"), os.path.join(workdir, "bad"), f1, f2)
+        return tuple(sorted(r["cnrecibo"] for r in spark.read.parquet(os.path.join(workdir, d)).collect()) for d in ("good", "bad"))
+
+    term = {"fdesde": "2026-01-01", "fhasta": "2026-02-01"}
+    a = {"cnrecibo": "A", "fcobro": "2026-01-03", "gross": 1, **term}
+    b = {"cnrecibo": "B", "fcobro": "2026-01-15 23:00:00", "gross": None, **term}
+    c = {"cnrecibo": "C", "fcobro": "2026-01-16", "gross": 3, **term}
+    assert land([a, b, c], "2026-01-01", "2026-01-15") == (["A"], ["B"])
+    assert land([a, b, c], "2026-01-16", "2026-01-31") == (["A", "C"], ["B"])
+    assert land([a, {**b, "gross": 2}, c], "2026-01-01", "2026-01-15") == (["A", "B", "C"], [])
+
+
+def test_ledger_day_without_lines_is_emptied(spark, workdir):
+    # Journal lines made up for the test.
+    accounts, out = B.accounts(spark, [("1", "x")]), os.path.join(workdir, "ledger")
+    days = ["2026-01-02", "2026-01-03", "2026-02-01"]
+    for kept in (days, days[1:]):
+        lines = B.ledger(spark, [("1", day, "t", 1, 0) for day in kept])
+        for f1, f2 in (("2026-01-01", "2026-01-31"), ("2026-02-01", "2026-02-28")):
+            files.land_ledger(landing.ledger_landing(lines, accounts, f1, f2), out, f1, f2)
+        assert sorted(str(r["posting_date"]) for r in spark.read.parquet(out).collect()) == kept
+
+
+def test_repeated_batch_spares_documents_that_got_their_id_later(spark, workdir):
+    # One stored document, one upload, and a feed that names the upload's later id 2; all made up for the test.
+    stored = spark.createDataFrame([(1, *[None] * 11, "Cargado")], schemas.PRODUCT_DOCUMENTS)
+    upload = [(7, "a.pdf", "a", *[None] * 8, dt.datetime(2026, 1, 2), b"abc")]
+    uploads = spark.createDataFrame(upload, schemas.DOCUMENT_UPLOADS)
+    changes = spark.createDataFrame(
+        [(1, 1, "estado", "Aprobado", dt.datetime(2026, 1, 3)), (2, 2, "borrar", None, dt.datetime(2026, 1, 3))], schemas.DOCUMENT_CHANGES
+    )
+    store = RegistryStore(spark, os.path.join(workdir, "registry"))
+    for _ in range(2):
+        store.apply(uploads, changes, initial=stored)
+        registry, attachments, mark = store.read()
+        assert sorted((r["id"], r["Estado"]) for r in registry.collect()) == [(1, "Aprobado"), (2, "Cargado")]
+        assert [bytes(r["content"]) for r in attachments.collect()] == [b"abc"] and mark == 2
+    # A delete that arrives once the document exists does apply, and its file goes with it.
+    store.apply(uploads, changes.unionByName(changes.where("seq = 2").withColumn("seq", F.lit(3).cast("long"))))
+    registry, attachments, mark = store.read()
+    assert [r["id"] for r in registry.collect()] == [1] and attachments.count() == 0 and mark == 2

@@ -163,14 +163,17 @@ def _search(documents: DataFrame, items: DataFrame, cosine: float, copied: float
     else:
         answers = [set(vocabulary.hashes[sorted(set(w.tolist()), key=lambda i: (-weight[i], i))[: max(3, len(w) // 8)]].tolist()) for w in numbers]
     ids = held["item_id"].tolist()
+    bags = [np.unique(w, return_counts=True) for w in numbers]
+    sizes = np.diff(first)
     scaled = (weight[:, None] * basis).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = np.zeros(len(weight), np.int64)
         for part in ta.text_slices(batches):
             hashes, first = _words(part.column("text"))
-            at, number = vocabulary.numbers(hashes)
-            telling = weight[number] > 0
-            at, number = at[telling], number[telling]
+            known, name = vocabulary.numbers(hashes)
+            telling = weight[name] > 0
+            at, number = known[telling], name[telling]
             owner = np.searchsorted(first, at, "right") - 1
             # Half windows count from each document's start; a window is two neighbours.
             half = (first[owner] + HALF_WINDOW * owner) // HALF_WINDOW + 1 + (at - first[owner]) // HALF_WINDOW
@@ -186,15 +189,19 @@ def _search(documents: DataFrame, items: DataFrame, cosine: float, copied: float
                 both = np.concatenate([sums, window])
                 near = both @ vectors.T >= cosine * np.linalg.norm(both, axis=1)[:, None]
                 near = near[: len(sums)] | near[len(sums) :]
-                for k, item in zip(*np.nonzero(near)):
-                    doc, word = int(owner[chosen[k]]), int(at[chosen[k]])
-                    size = len(words[item])
-                    if out.get((doc, item), 0) >= 0.999:
+                k, item = np.nonzero(near)
+                order = np.argsort(item, kind="stable")
+                item, doc, word = item[order], owner[chosen[k[order]]], at[chosen[k[order]]]
+                low = np.maximum(first[doc], word - sizes[item] - HALF_WINDOW)
+                high = np.minimum(first[doc + 1], word + sizes[item] + 2 * HALF_WINDOW)
+                near_enough = _share_enough_words(item, np.searchsorted(known, low), np.searchsorted(known, high), name, place, bags, reworded * sizes)
+                for i in np.flatnonzero(near_enough):
+                    pair = int(doc[i]), int(item[i])
+                    if out.get(pair, 0) >= 0.999:
                         continue
-                    low, high = max(first[doc], word - size - HALF_WINDOW), min(first[doc + 1], word + size + 2 * HALF_WINDOW)
-                    share = _share(words[item], hashes[low:high].tolist(), answers[item], copied, reworded)
+                    share = _share(words[pair[1]], hashes[low[i] : high[i]].tolist(), answers[pair[1]], copied, reworded)
                     if share:
-                        out[doc, item] = max(share, out.get((doc, item), 0))
+                        out[pair] = max(share, out.get(pair, 0))
             if out:
                 docs = part.column("doc_id").take(pa.array([d for d, _ in out]))
                 yield pa.RecordBatch.from_arrays([docs, pa.array([ids[i] for _, i in out]).cast(item_type), pa.array(list(out.values()))], ["doc_id", "item_id", "share"])
@@ -203,6 +210,26 @@ def _search(documents: DataFrame, items: DataFrame, cosine: float, copied: float
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def _share_enough_words(
+    item: np.ndarray, begin: np.ndarray, end: np.ndarray, name: np.ndarray, place: np.ndarray, bags: list, needed: np.ndarray
+) -> np.ndarray:
+    """Which candidates, sorted by item, have `needed` words of their item in any order.
+
+    No common subsequence is longer than that, so the others need no closer
+    look. `place` is all zeros and as long as the vocabulary.
+    """
+    enough = np.zeros(len(item), bool)
+    starts = np.flatnonzero(np.diff(item, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], len(item)]):
+        bag, times = bags[item[a]]
+        place[bag] = np.arange(1, len(bag) + 1)
+        for i in range(a, b):
+            held = np.bincount(place[name[begin[i] : end[i]]], minlength=len(bag) + 1)[1:]
+            enough[i] = np.minimum(held, times).sum() >= needed[item[a]]
+        place[bag] = 0
+    return enough
+
+
 def _share(item: list[int], near: list[int], answer: set[int], copied: float, reworded: float) -> float:
     """The item's share found in order in the best stretch of `near`; 0 if it does not decide."""
     size, best = len(item), 0.0

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import rules
-from closebook.plans import close, filing, landing, ledger, motor, profiling, registry, reinsurance, reserves
+from closebook.plans import claims, close, filing, landing, ledger, motor, premiums, profiling, registry, reinsurance, reserves, treaties
 from closebook.session import scratch_path
 from closebook.sources import sheets
 from closebook.sources.tables import Tables
@@ -452,3 +452,41 @@ def csv_trial_balance_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Trial-balance workbooks (`.xlsx`) in `folder`, first sheet, as raw text rows."""
     return sheets.read_workbooks(spark, folder)
+
+
+# --- claims, refunds and coverages ------------------------------------------
+
+
+def claims_reserve_by_line(spark: SparkSession, folder: str, valuation=rules.DEFAULT_F2) -> DataFrame:
+    """Outstanding-claims reserve per standard line at a close date, with totals."""
+    t = Tables(spark, folder)
+    return claims.claims_reserve_by_line(t.claims, t.business_lines, t.line_mapping, valuation)
+
+
+def reinsurer_accounts(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    """Account with each reinsurer per line: premium ceded, claims recovered and the balance due."""
+    t = Tables(spark, folder)
+    detail = technical_receipt_detail(spark, folder, f1, f2)
+    return claims.reinsurer_accounts(detail, t.claims, t.business_lines, t.line_mapping, t.treaty_rates, f1, f2)
+
+
+def premium_refunds_by_line(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    """Premium refunded through credit notes per standard line, netted against collected premium."""
+    return premiums.premium_refunds_by_line(technical_receipt_detail(spark, folder, f1, f2))
+
+
+def premium_by_coverage(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    """Premium collected per tariff coverage, with codes that the coverage master lacks."""
+    t = Tables(spark, folder)
+    return premiums.premium_by_coverage(t.policy_receipts, t.receipt_covers, t.coverages, f1, f2)
+
+
+def close_restatement_by_line(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2, reported=premiums.DEFAULT_REPORTED) -> DataFrame:
+    """How journal lines registered after the close was reported changed its ledger figures, per line."""
+    t = Tables(spark, folder)
+    return premiums.close_restatement_by_line(t.ledger_entries, t.ledger_accounts, t.line_mapping, f1, f2, reported)
+
+
+def treaty_registry_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry of reinsurance contracts, from its feed of new contracts, states and deletions."""
+    return treaties.treaty_registry_snapshot(Tables(spark, folder).treaty_changes)

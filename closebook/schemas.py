@@ -134,6 +134,47 @@ DOCUMENT_UPLOADS = _schema(
     ("content", T.BinaryType()),
 )
 
+COVERAGES = _schema(("ccobertura", T.StringType()), ("xdescripcion", T.StringType()), ("xtipo", T.StringType()))
+
+CLAIMS = _schema(
+    ("nsiniestro", T.LongType()),
+    ("cnpoliza", T.StringType()),
+    ("cramo", T.IntegerType()),
+    ("ccober", T.StringType()),
+    ("focurrencia", TS),
+    ("fnotificacion", TS),
+    ("fcierre", TS),
+    ("mestimado", MONEY),
+    ("pagos", T.ArrayType(_schema(("npago", T.LongType()), ("fpago", TS), ("monto", MONEY)))),
+)
+
+TREATY_RATES = _schema(
+    ("id_tasa", T.LongType()),
+    ("Contrato_numero", T.StringType()),
+    ("Reasegurador", T.StringType()),
+    ("ramo_estandar", T.StringType()),
+    ("desde", T.DateType()),
+    ("hasta", T.DateType()),
+    ("tasa", RATE),
+)
+
+TREATY_CHANGES = _schema(
+    ("seq", T.LongType()),
+    ("accion", T.StringType()),
+    ("changed_at", TS),
+    ("Contrato_Real", T.StringType()),
+    ("Estado", T.StringType()),
+    ("Serie", T.StringType()),
+    ("Ramo", T.StringType()),
+    ("Tipo_contrato", T.StringType()),
+    ("Contrato_numero", T.StringType()),
+    ("Actuario_responsable", T.StringType()),
+    ("Reasegurador", T.StringType()),
+    ("Fecha_emision", T.StringType()),
+    ("Fecha_recepcion", T.StringType()),
+    ("Fecha_limite", T.StringType()),
+)
+
 # Trial-balance cells as delivered: all text.
 TRIAL_BALANCE_CELLS = ("Codigo", "Saldo_inicial", "Debe", "Haber", "Saldo_final")
 
@@ -150,6 +191,10 @@ TABLES: dict[str, T.StructType] = {
     "product_documents": PRODUCT_DOCUMENTS,
     "document_changes": DOCUMENT_CHANGES,
     "document_uploads": DOCUMENT_UPLOADS,
+    "coverages": COVERAGES,
+    "claims": CLAIMS,
+    "treaty_rates": TREATY_RATES,
+    "treaty_changes": TREATY_CHANGES,
 }
 
 # Columns a job cannot run without, per table. Other declared columns are
@@ -167,6 +212,10 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "product_documents": ("id", "Estado", "Archivo_Real"),
     "document_changes": ("seq", "id", "accion", "Estado", "changed_at"),
     "document_uploads": ("upload_id", "file_name", "uploaded_at"),
+    "coverages": ("ccobertura",),
+    "claims": ("nsiniestro", "cramo", "ccober", "fnotificacion", "fcierre", "mestimado", "pagos"),
+    "treaty_changes": ("seq", "accion", "changed_at", "Contrato_Real", "Estado"),
+    "treaty_rates": ("Reasegurador", "ramo_estandar", "desde", "hasta", "tasa"),
 }
 
 REGISTRY_COLUMNS = tuple(f.name for f in PRODUCT_DOCUMENTS.fields)

@@ -7,7 +7,7 @@ import pytest
 import oracle
 from closebook import jobs
 from closebook.operators.dictionary import ConflictingDictionaryError, mapping_check
-from closebook.plans import close, filing, landing, ledger, motor, profiling, registry, reinsurance, reserves
+from closebook.plans import claims, close, filing, landing, ledger, motor, premiums, profiling, registry, reinsurance, reserves, treaties
 from closebook.sources.tables import Tables
 from closebook.streaming import ledger_stream, registry_stream
 
@@ -76,6 +76,12 @@ PAIRS = [
     (jobs.workflow_transition_check, registry.WORKFLOW_TRANSITION_CHECK_SQL),
     (jobs.workflow_reachability, registry.WORKFLOW_REACHABILITY_SQL),
     (jobs.document_state_durations, registry.DOCUMENT_STATE_DURATIONS_SQL),
+    (jobs.claims_reserve_by_line, claims.CLAIMS_RESERVE_BY_LINE_SQL),
+    (jobs.reinsurer_accounts, claims.REINSURER_ACCOUNTS_SQL),
+    (jobs.premium_refunds_by_line, premiums.PREMIUM_REFUNDS_BY_LINE_SQL),
+    (jobs.premium_by_coverage, premiums.PREMIUM_BY_COVERAGE_SQL),
+    (jobs.close_restatement_by_line, premiums.CLOSE_RESTATEMENT_BY_LINE_SQL),
+    (jobs.treaty_registry_snapshot, treaties.TREATY_REGISTRY_SNAPSHOT_SQL),
 ]
 
 IDS = [fn.__name__ for fn, _ in PAIRS]

@@ -3,31 +3,51 @@
     python -m closebook month_end_premium_close /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/reports/close
     python -m closebook regulatory_filing_run /data/close --filings /data/filings
     python -m closebook close_run /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/reports
+    python -m closebook land /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/landed
+    python -m closebook update_registry /data/close --out /data/registry
 
 Without `--out` the first rows are printed. `--out` stores the result as
 Parquet (overwriting that folder); `--filings` writes the regulator's files.
-`close_run` stores every close report of the period under `--out`.
+`close_run` stores every close report of the period under `--out`. `land` stores
+the period's receipts, quarantined receipts and journal lines there, and
+`update_registry` the next version of the document registry.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
-from closebook import jobs
+from closebook import jobs, rules
 from closebook.plans.close_run import run_month_end_close
 from closebook.session import build_session
 from closebook.sinks import files
+from closebook.sinks.registry_store import RegistryStore
+from closebook.sources.tables import Tables
 
 
 def _job_names() -> list[str]:
     return sorted(n for n, f in vars(jobs).items() if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
 
 
+def land(spark, folder: str, out: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> None:
+    """Store the period's receipts, quarantined receipts and journal lines under `out`."""
+    receipts = jobs.receipts_landing(spark, folder, f1, f2)
+    files.land_receipts(receipts, os.path.join(out, "receipts"), os.path.join(out, "receipts_quarantine"), f1, f2)
+    files.land_ledger(jobs.ledger_landing(spark, folder, f1, f2), os.path.join(out, "ledger"), f1, f2)
+
+
+def update_registry(spark, folder: str, out: str) -> int:
+    """Apply the folder's uploads and changes to the registry stored under `out`; return the new version."""
+    t = Tables(spark, folder)
+    return RegistryStore(spark, out).apply(t.document_uploads, t.document_changes, initial=t.product_documents)
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job and print or store its result."""
     parser = argparse.ArgumentParser(prog="closebook", description="Run a close job over a folder of Parquet tables.")
-    parser.add_argument("job", choices=["close_run", *_job_names()])
+    parser.add_argument("job", choices=["close_run", "land", "update_registry", *_job_names()])
     parser.add_argument("folder", help="folder holding <table>.parquet inputs")
     parser.add_argument("--f1", help="first day of the close period (yyyy-mm-dd)")
     parser.add_argument("--f2", help="last day of the close period (yyyy-mm-dd)")
@@ -38,10 +58,16 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
+    period = {k: v for k, v in (("f1", args.f1), ("f2", args.f2)) if v}
+    if args.job in ("close_run", "land", "update_registry") and not args.out:
+        parser.error(f"{args.job} needs --out")
+    if args.job == "land":
+        land(spark, args.folder, args.out, **period)
+        return
+    if args.job == "update_registry":
+        print(f"version {update_registry(spark, args.folder, args.out)}")
+        return
     if args.job == "close_run":
-        if not args.out:
-            parser.error("close_run needs --out")
-        period = {k: v for k, v in (("f1", args.f1), ("f2", args.f2)) if v}
         for name, path in run_month_end_close(spark, args.folder, args.out, **period).items():
             print(f"{name}\t{path}")
         return

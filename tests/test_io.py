@@ -382,3 +382,15 @@ def test_repeated_batch_spares_documents_that_got_their_id_later(spark, workdir)
     store.apply(uploads, changes.unionByName(changes.where("seq = 2").withColumn("seq", F.lit(3).cast("long"))))
     registry, attachments, mark = store.read()
     assert [r["id"] for r in registry.collect()] == [1] and attachments.count() == 0 and mark == 2
+
+
+def test_command_line_lands_a_period_and_updates_the_registry(spark, sf0001, workdir, capsys):
+    from closebook.__main__ import main
+
+    landed, registry = os.path.join(workdir, "landed"), os.path.join(workdir, "registry")
+    main(["land", sf0001, "--f1", "2026-02-01", "--f2", "2026-02-28", "--out", landed])
+    expected = jobs.ledger_landing(spark, sf0001, "2026-02-01", "2026-02-28").count()
+    assert spark.read.parquet(os.path.join(landed, "ledger")).count() == expected > 0
+    main(["update_registry", sf0001, "--out", registry])
+    assert "version 1" in capsys.readouterr().out
+    assert RegistryStore(spark, registry).read()[0].count() == jobs.registry_snapshot_apply(spark, sf0001).count()

@@ -34,8 +34,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     """Runs of neighbouring windows with one anchor.
 
     Gives for each run its text, start in the data, windows, anchor, content
-    hash, and whether the anchor stands in one window twice: only then can a
-    run repeat itself.
+    hash, and whether the anchor stands in the run twice: only then can a run
+    repeat itself, as equal windows hold the anchor at the same offset.
     """
     empty = np.zeros(0, np.int64)
     if len(data) < length:
@@ -51,17 +51,28 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
     starts = np.flatnonzero(np.append(True, (least[1:] != least[:-1]) | (owner[1:] != owner[:-1])))
     ends = np.append(starts[1:], len(least))
-    # Anchors are smallest in the first or the last window that holds them.
-    anchors = np.flatnonzero(np.append(grams[: len(least)] == least, np.zeros(wanted - 1, bool)) | np.append(np.zeros(wanted - 1, bool), grams[wanted - 1 :] == least))
-    twice = (grams[anchors[1:]] == grams[anchors[:-1]]) & (np.diff(anchors) < wanted)
-    loops = np.zeros(len(starts), bool)
-    loops[np.searchsorted(starts, np.minimum(anchors[:-1][twice], len(least) - 1), "right") - 1] = True
-    loops[np.searchsorted(starts, np.maximum(anchors[1:][twice] - wanted + 1, 0), "right") - 1] = True
     text = owner[starts]
     ends = np.minimum(ends, offsets[text + 1] - length + 1)  # windows end within their text
     whole = ends > starts
-    starts, ends, text, loops = starts[whole], ends[whole], text[whole], loops[whole]
-    return text, starts, ends - starts, least[starts], ta.span_hashes(running, starts, ends + length - 1), loops
+    starts, ends, text = starts[whole], ends[whole], text[whole]
+    anchor = least[starts]
+    return text, starts, ends - starts, anchor, ta.span_hashes(running, starts, ends + length - 1), _twice(grams, anchor, starts, ends - 1 + wanted)
+
+
+def _twice(grams: np.ndarray, anchor: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each anchor is found at least twice among the grams from its start to its end."""
+    if not len(anchor):
+        return np.zeros(0, bool)
+    # A table of low bits rules out most grams that are no anchor before the exact search.
+    mask = np.uint64((1 << (16 * len(anchor)).bit_length()) - 1)
+    known = np.zeros(int(mask) + 1, bool)
+    known[anchor & mask] = True
+    at = np.flatnonzero(known[grams & mask])
+    values, kind = np.unique(grams[at], return_inverse=True)
+    places = np.sort(kind * (len(grams) + 1) + at)  # by gram, then position
+    base = np.searchsorted(values, anchor) * (len(grams) + 1)
+    second = np.searchsorted(places, base + starts) + 1
+    return np.append(places, np.iinfo(np.int64).max)[second] < base + ends
 
 
 def earlier_matches(data: np.ndarray, length: int, places: np.ndarray) -> np.ndarray:

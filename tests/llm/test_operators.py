@@ -192,6 +192,29 @@ def test_repeated_strings(spark, docs, rows, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_strings_that_repeat_within_a_text(spark):
+    rng = random.Random(12)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    texts = []
+    for period in range(1, 121):
+        # Every text has its own unit, so that it can only repeat itself.
+        for size in (period + 99, period + 100, period + 130, 3 * period + 100):
+            texts += [(letters(period) * size)[:size], letters(60) + (letters(period) * size)[:size] + letters(60)]
+        texts.append((letters(period) + "\n") * 3)
+
+    def kept(text):
+        seen, gone = set(), set()
+        for p in range(len(text) - 99):
+            if text[p : p + 100] in seen:
+                gone.update(range(p, p + 100))
+            seen.add(text[p : p + 100])
+        return "".join(c for k, c in enumerate(text) if k not in gone)
+
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.kept.decode() for r in repeats.remove_repeats(frame).collect()}
+    assert [i for i, t in enumerate(texts) if got[i] != kept(t)] == []
+
+
 def test_near_duplicates(spark, docs, rows, none, monkeypatch):
     rng = random.Random(9)
     base = sentence(rng, 120).split()

@@ -1,77 +1,93 @@
-"""Repeated lines across documents, up to one edit.
+"""Repeated lines across documents, up to a number of edits that grows with the line.
 
-Equal lines are found by their digests. For lines that differ by one inserted,
-deleted or replaced character, every line is split into two segments: one of
-them must then stand unchanged in the other line, at a place that the two
-lengths fix. Lines meet in an equi-join on hashed segments and a banded edit
-distance confirms each pair. Where many lines share a segment, they are split
-into more and shorter pieces, of which all but one must agree, until the
-groups are small; so no group of similar lines is paired with itself.
+Equal lines are found by their digests. Lines of n characters may also differ
+by one inserted, deleted or replaced character for every `chars_per_edit` of
+the shorter one. k edits leave k + 1 stretches, the longest of which has at
+least n / (k + 1) characters. So each line is keyed by the smallest hashed gram
+of every window that fits into such a stretch: near-equal lines share a key, at
+about the same place. Long lines must share as many windows as k edits leave at
+least. A banded edit distance confirms each pair.
 
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.links import saved
 
-# Largest group of lines that is compared pair by pair while finer pieces are possible.
-SMALL_GROUP = 16
-# Each finer level cuts lines into this many times more pieces.
-FINER = 8
-
+# Most grams in a window; a power of two.
+WIDEST = 8
 
-def _keys(line: Column, size: Column, pieces: int, longer: bool) -> Column:
-    """Hashes of a line without its first, second, ... piece.
 
-    Pieces are those of a line of length `size`; a `longer` line has one
-    character more, inside the piece that is left out.
-    """
-    extra = 1 if longer else 0
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that needs it several times."""
+    return F.transform(F.array(value), use)[0]
 
-    def key(j: Column) -> Column:
-        start, end = F.floor(j * size / pieces).cast("int"), F.floor((j + 1) * size / pieces).cast("int")
-        return F.xxhash64(F.lit(pieces), size, j, F.substring(line, F.lit(1), start), F.substring(line, end + (1 + extra), size))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), key)
+def _window(size: Column, chars_per_edit: int) -> Column:
+    """Grams per window, for a line whose shortest near-equal line has `size` characters."""
+    edits = F.greatest(F.floor(size / chars_per_edit), F.lit(1))
+    room = F.floor(edits * chars_per_edit / (edits + 1)) - chars_per_edit // 2 + 1
+    wide = F.lit(1)
+    step = 2
+    while step <= WIDEST:
+        wide = F.when(room >= step, F.lit(step)).otherwise(wide)
+        step *= 2
+    return wide
 
 
-def _groups(lines: DataFrame, pieces: int) -> DataFrame:
-    """One row per line and key; `longer` tells in which of the two roles the line has it."""
+def _keys(lines: DataFrame, chars_per_edit: int) -> DataFrame:
+    """One row per line and run of windows with one smallest gram: n, size, key, at and windows."""
+    gram = chars_per_edit // 2
     size = F.length("line")
-    own = F.transform(_keys(F.col("line"), size, pieces, False), lambda k: F.struct(k.alias("key"), F.lit(False).alias("longer")))
-    probe = F.transform(_keys(F.col("line"), size - 1, pieces, True), lambda k: F.struct(k.alias("key"), F.lit(True).alias("longer")))
-    return lines.select("id", F.inline(F.concat(own, probe)))
-
-
-def _shared(groups: DataFrame) -> DataFrame:
-    """Keys that several lines have, at least one of them in its own length."""
-    return groups.groupBy("key").agg(F.count("*").alias("n"), F.min("longer").alias("longer")).where("n > 1 and not longer").drop("longer")
-
-
-def _near_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs of distinct lines one edit apart: columns a, b."""
-    longest = lines.agg(F.max(F.length("line"))).first()[0] or 0
-    found, pieces, rest = None, 2, lines
-    while True:
-        groups = _groups(rest, pieces)
-        groups = saved(groups.join(_shared(groups), "key"), "segments")
-        # With pieces of one character, a group has at most one line per character.
-        last = pieces >= longest
-        small = groups if last else groups.where(f"n <= {SMALL_GROUP}")
-        one = small.where("not longer").select("key", F.col("id").alias("a"))
-        two = small.select("key", F.col("id").alias("b"), "longer")
-        pairs = one.join(two, "key").where("a < b or longer and a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("la")), "a").join(lines.select(F.col("id").alias("b"), F.col("line").alias("lb")), "b")
-        near = pairs.where(F.levenshtein("la", "lb", 1) == 1).select("a", "b")
-        found = near if found is None else found.union(near)
-        large = groups.where(f"n > {SMALL_GROUP}").select("id").distinct()
-        if last or large.isEmpty():
-            return found
-        rest, pieces = saved(rest.join(large, "id", "left_semi"), "lines"), pieces * FINER
+    wide = _window(size - F.floor(size / chars_per_edit), chars_per_edit)
+    # Characters of four bytes each can be cut out without counting from the start.
+    hashes = _let(F.encode("line", "UTF-32"), lambda text: F.transform(F.sequence(F.lit(0), size - gram), lambda i: F.xxhash64(F.substring(text, i * 4 + 1, F.lit(4 * gram)))))
+    step = 1
+    while step < WIDEST:
+        # The smallest of twice as many neighbours; windows at the end are cut short.
+        widened = _let(hashes, lambda h, s=step: F.when(wide > s, F.zip_with(h, F.slice(h, s + 1, F.size(h)), lambda x, y: F.least(x, y))).otherwise(h))
+        hashes, step = widened, step * 2
+
+    def runs(h: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: (i == 0) | (F.get(h, i) != F.get(h, i - 1)))
+        return _let(starts, lambda at: F.transform(at, lambda i, j: F.struct(F.get(h, i).alias("key"), i.alias("at"), (F.coalesce(F.get(at, j + 1), F.size(h)) - i).alias("windows"))))
+
+    return lines.select("n", size.alias("size"), F.inline(_let(hashes, runs)))
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, chars_per_edit: int) -> DataFrame:
+    """The later lines `b` of pairs that are near-equal."""
+    one, two = lines.select(F.col("n").alias("a"), F.col("line").alias("la")), lines.select(F.col("n").alias("b"), F.col("line").alias("lb"))
+    edits = f"cast(least(length(la), length(lb)) div {chars_per_edit} as int)"
+    return pairs.join(one, "a").join(two, "b").where(f"levenshtein(la, lb, {edits}) >= 0").select(F.col("b").alias("n")).distinct()
+
+
+def _near_lines(lines: DataFrame, chars_per_edit: int) -> DataFrame:
+    """Numbers of the lines that nearly equal one with a smaller number."""
+    keys = _keys(lines, chars_per_edit)
+    shared = keys.groupBy("key").agg(F.collect_list(F.struct("n", "size", "at", "windows")).alias("of")).where("size(of) > 1")
+    keys = saved(shared.select("key", F.array_min("of.n").alias("least"), F.inline("of")), "keys")
+    # Most copies of a line are near its first one, so each line is held against one likely line before all others.
+    likely = keys.where("least < n").groupBy("n", "least").agg(F.sum("windows").alias("common")).groupBy(F.col("n").alias("b")).agg(F.max_by("least", "common").alias("a"))
+    found = saved(_confirmed(likely, lines, chars_per_edit), "near")
+    one = keys.select("key", F.col("n").alias("a"), F.col("size").alias("sa"), F.col("at").alias("pa"), F.col("windows").alias("wa"))
+    two = keys.join(found, "n", "left_anti").select("key", F.col("n").alias("b"), F.col("size").alias("sb"), F.col("at").alias("pb"), F.col("windows").alias("wb"))
+    edits = f"(least(sa, sb) div {chars_per_edit})"
+    # Runs hold a common window: their places differ by no more than the edits, the runs' lengths and a window's width.
+    close = f"a < b and abs(sa - sb) <= {edits} and pa - pb < {edits} + wb + {WIDEST} and pb - pa < {edits} + wa + {WIDEST}"
+    pairs = one.join(two, "key").where(close).groupBy("a", "b").agg(F.sum(F.least("wa", "wb")).alias("common"), F.first(F.least("sa", "sb")).alias("size"), F.first(F.greatest("sa", "sb")).alias("longer"))
+    # An edit spoils at most the windows that reach over it; the rest is common, if both lines have windows of one width.
+    edits = F.floor(F.col("size") / chars_per_edit)
+    wide, other = (_window(F.col(c) - F.floor(F.col(c) / chars_per_edit), chars_per_edit) for c in ("size", "longer"))
+    left = F.col("size") - edits - (edits + 1) * (wide + (chars_per_edit // 2 - 2))
+    pairs = pairs.where((wide != other) | (F.col("common") >= left))
+    return found.union(_confirmed(pairs.select("a", "b"), lines, chars_per_edit))
 
 
 def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
@@ -79,7 +95,7 @@ def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     return split.where(F.length(F.trim("line")) >= min_chars).withColumn("id", F.unhex(F.md5("line")))
 
 
-def repeated_lines(documents: DataFrame, min_chars: int = 20) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_chars: int = 20, chars_per_edit: int = 20) -> DataFrame:
     """Lines that an earlier line of any document equals or nearly equals.
 
     Returns doc_id, text_id (hash of the text) and `repeated`, the numbers of
@@ -87,23 +103,19 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20) -> DataFrame:
     of doc_id (null first), text_id and number, and are judged on the input: a line
     counts as repeated even where the earlier one is itself repeated. Lines of
     fewer than `min_chars` characters, white space at the ends aside, never
-    count. Rows that share doc_id and text are one document.
+    count. Two lines are nearly equal up to one edit for every full
+    `chars_per_edit` (2 or more) characters of the shorter one. Rows that share
+    doc_id and text are one document.
     """
-    lines = _lines(documents, min_chars)
-    keys = F.concat(_keys(F.col("line"), F.length("line"), 2, False), _keys(F.col("line"), F.length("line") - 1, 2, True))
-    lines = saved(lines.select("doc_id", "text_id", "at", "id", keys.alias("keys")), "lines")
     place = F.struct("doc_id", "text_id", "at")
-    distinct = saved(lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("keys").alias("keys")), "distinct")
-    # Texts are only fetched for lines that share a segment with another one.
-    groups = distinct.select("id", F.posexplode("keys").alias("role", "key")).withColumn("longer", F.col("role") >= 2)
-    alike = groups.join(_shared(groups), "key", "left_semi").select("id").distinct()
-    texts = _lines(documents, min_chars).select("id", "line").join(alike, "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
-    pairs = _near_pairs(saved(texts, "texts"))
-    order = distinct.select("id", "first")
-    pairs = pairs.join(order.select(F.col("id").alias("a"), F.col("first").alias("fa")), "a").join(order.select(F.col("id").alias("b"), F.col("first").alias("fb")), "b")
-    near = pairs.select(F.when(F.col("fa") < F.col("fb"), F.col("b")).otherwise(F.col("a")).alias("id")).distinct().withColumn("near", F.lit(True))
+    lines = _lines(documents, min_chars)
+    distinct = saved(lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last")), "distinct")
+    texts = lines.where(F.length("line") >= chars_per_edit).groupBy("id").agg(F.min(place).alias("first"), F.first("line").alias("line"))
+    # Sorted by place, so that the smaller number is the earlier line.
+    texts = saved(texts.orderBy("first").select("id", "line", F.monotonically_increasing_id().alias("n")), "texts")
+    near = texts.select("id", "n").join(_near_lines(texts, chars_per_edit), "n").select("id", F.lit(True).alias("near"))
     marks = distinct.join(near, "id", "left").where("near or first <> last").select("id", "first", F.coalesce("near", F.lit(False)).alias("near"))
-    found = lines.join(marks, "id").where(F.col("near") | ~place.eqNullSafe(F.col("first")))
+    found = lines.select("doc_id", "text_id", "at", "id").join(marks, "id").where(F.col("near") | ~place.eqNullSafe(F.col("first")))
     return found.groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_set("at")).alias("repeated"))
 
 

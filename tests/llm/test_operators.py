@@ -99,6 +99,16 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages, rules.where("false")).where("verdict = 'allow'").count() == len(got)
 
 
+def near(a, b):
+    """Whether two lines differ by at most one edit for every 20 characters of the shorter one."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1] <= min(len(a), len(b)) // 20
+
+
 def test_repeated_lines(docs, spark, none):
     rng = random.Random(1)
     base = [sentence(rng, 6) for _ in range(8)]
@@ -106,22 +116,15 @@ def test_repeated_lines(docs, spark, none):
     base += [base[0][:k] + c + base[0][k + (c != "+") :] for k in range(0, 40, 2) for c in "#+"] + ["short", "é" * 30, "é" * 31, "é" * 33]
     texts = [(i, "\n".join(rng.choices(base, k=6))) for i in range(30)] + [(3, None), (None, base[0]), (99, "")]
 
-    def one_edit(a, b):
-        if abs(len(a) - len(b)) > 1:
-            return False
-        a, b = sorted((a, b), key=len)
-        k = next((k for k in range(len(a)) if a[k] != b[k]), len(a))
-        return a[k:] == b[k + 1 :] or a[k + 1 :] == b[k + 1 :]
-
     frame = spark.createDataFrame(texts, "doc_id long, text string")
     ordered = sorted(((r.doc_id, r.h, r.text) for r in frame.select("doc_id", "text", F.xxhash64("text").alias("h")).collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
-    seen, want = [], {}
+    seen, want = set(), {}
     for i, h, t in ordered:
         for at, line in enumerate((t or "").split("\n")):
             if len(line.strip(" ")) >= 20:
-                if any(one_edit(line, s) for s in seen):
+                if line in seen or any(near(line, s) for s in seen):
                     want.setdefault((i, h), []).append(at)
-                seen.append(line)
+                seen.add(line)
     found = line_dedup.repeated_lines(frame)
     assert {(r.doc_id, r.text_id): r.repeated for r in found.collect()} == want
     cleaned = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame, found).where("doc_id < 30").collect() if r.text is not None}
@@ -130,6 +133,21 @@ def test_repeated_lines(docs, spark, none):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_lines_with_several_edits(spark):
+    rng = random.Random(4)
+    texts = []
+    # Evenly spread edits leave the shortest common stretches; every other pair has one edit more than allowed.
+    for size in [*range(20, 135), 199, 200, 399, 400]:
+        for edits in (size // 20, size // 20 + 1):
+            for new in ("#", "#+", ""):
+                line = "".join(rng.choices("abcdefghijklmnop", k=size))
+                places = {round(j * size / (edits + 1)) for j in range(1, edits + 1)}
+                texts += [line, "".join(new if k in places else c for k, c in enumerate(line))]
+    want = {i for i in range(1, len(texts), 2) if len(texts[i].strip()) >= 20 and near(texts[i - 1], texts[i])}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(frame).collect()} == want
+
+
 def test_quality_counts(docs, rows, none):
     def counts(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")

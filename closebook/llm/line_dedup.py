@@ -58,7 +58,8 @@ def _keys(lines: DataFrame, chars_per_edit: int) -> DataFrame:
         starts = F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: (i == 0) | (F.get(h, i) != F.get(h, i - 1)))
         return _let(starts, lambda at: F.transform(at, lambda i, j: F.struct(F.get(h, i).alias("key"), i.alias("at"), (F.coalesce(F.get(at, j + 1), F.size(h)) - i).alias("windows"))))
 
-    return lines.select("n", size.alias("size"), F.inline(_let(hashes, runs)))
+    # No array is empty; the plain form would compute each one again for a filter on its size.
+    return lines.select("n", size.alias("size"), F.inline_outer(_let(hashes, runs)))
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame, chars_per_edit: int) -> DataFrame:
@@ -70,7 +71,8 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, chars_per_edit: int) -> DataF
 
 def _near_lines(lines: DataFrame, chars_per_edit: int) -> DataFrame:
     """Numbers of the lines that nearly equal one with a smaller number."""
-    keys = _keys(lines, chars_per_edit)
+    # Dealt out before they are grouped: a line's rows stay neighbours and pack well.
+    keys = _keys(lines, chars_per_edit).repartition("key")
     shared = keys.groupBy("key").agg(F.collect_list(F.struct("n", "size", "at", "windows")).alias("of")).where("size(of) > 1")
     keys = saved(shared.select("key", F.array_min("of.n").alias("least"), F.inline("of")), "keys")
     # Most copies of a line are near its first one, so each line is held against one likely line before all others.
@@ -109,12 +111,13 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, chars_per_edit: in
     """
     place = F.struct("doc_id", "text_id", "at")
     lines = _lines(documents, min_chars)
-    distinct = saved(lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last")), "distinct")
-    texts = lines.where(F.length("line") >= chars_per_edit).groupBy("id").agg(F.min(place).alias("first"), F.first("line").alias("line"))
-    # Sorted by place, so that the smaller number is the earlier line.
-    texts = saved(texts.orderBy("first").select("id", "line", F.monotonically_increasing_id().alias("n")), "texts")
-    near = texts.select("id", "n").join(_near_lines(texts, chars_per_edit), "n").select("id", F.lit(True).alias("near"))
-    marks = distinct.join(near, "id", "left").where("near or first <> last").select("id", "first", F.coalesce("near", F.lit(False)).alias("near"))
+    distinct = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Numbered by place, so that the smaller number is the earlier line.
+    distinct = saved(distinct.orderBy("first").withColumn("n", F.monotonically_increasing_id()), "distinct")
+    texts = lines.where(F.length("line") >= chars_per_edit).groupBy("id").agg(F.first("line").alias("line"))
+    texts = saved(texts.join(distinct.select("id", "n"), "id").select("n", "line"), "texts")
+    near = _near_lines(texts, chars_per_edit).distinct().withColumn("near", F.lit(True))
+    marks = distinct.join(near, "n", "left").where("near or first <> last").select("id", "first", F.coalesce("near", F.lit(False)).alias("near"))
     found = lines.select("doc_id", "text_id", "at", "id").join(marks, "id").where(F.col("near") | ~place.eqNullSafe(F.col("first")))
     return found.groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_set("at")).alias("repeated"))
 

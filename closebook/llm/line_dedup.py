@@ -92,9 +92,10 @@ def _near_lines(lines: DataFrame, chars_per_edit: int) -> DataFrame:
     return found.union(_confirmed(pairs.select("a", "b"), lines, chars_per_edit))
 
 
-def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
+def _lines(documents: DataFrame) -> DataFrame:
+    """All lines but blank ones, which only set paragraphs apart."""
     split = documents.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return split.where(F.length(F.trim("line")) >= min_chars).withColumn("id", F.unhex(F.md5("line")))
+    return split.where(F.col("line").rlike(r"\S")).withColumn("id", F.unhex(F.md5("line")))
 
 
 def repeated_lines(documents: DataFrame, min_chars: int = 20, chars_per_edit: int = 20) -> DataFrame:
@@ -104,17 +105,17 @@ def repeated_lines(documents: DataFrame, min_chars: int = 20, chars_per_edit: in
     these lines from 0, for documents that have any. Lines come in the order
     of doc_id (null first), text_id and number, and are judged on the input: a line
     counts as repeated even where the earlier one is itself repeated. Lines of
-    fewer than `min_chars` characters, white space at the ends aside, never
-    count. Two lines are nearly equal up to one edit for every full
+    fewer than `min_chars` characters, spaces at the ends aside, only count
+    where they are equal, and blank lines never do. Two lines are nearly equal up to one edit for every full
     `chars_per_edit` (2 or more) characters of the shorter one. Rows that share
     doc_id and text are one document.
     """
     place = F.struct("doc_id", "text_id", "at")
-    lines = _lines(documents, min_chars)
+    lines = _lines(documents)
     distinct = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     # Numbered by place, so that the smaller number is the earlier line.
     distinct = saved(distinct.orderBy("first").withColumn("n", F.monotonically_increasing_id()), "distinct")
-    texts = lines.where(F.length("line") >= chars_per_edit).groupBy("id").agg(F.first("line").alias("line"))
+    texts = lines.where((F.length("line") >= chars_per_edit) & (F.length(F.trim("line")) >= min_chars)).groupBy("id").agg(F.first("line").alias("line"))
     texts = saved(texts.join(distinct.select("id", "n"), "id").select("n", "line"), "texts")
     near = _near_lines(texts, chars_per_edit).distinct().withColumn("near", F.lit(True))
     marks = distinct.join(near, "n", "left").where("near or first <> last").select("id", "first", F.coalesce("near", F.lit(False)).alias("near"))

@@ -96,7 +96,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, the lines that repeat an earlier line up to one edit."""
+    """For every document, the lines that repeat an earlier line, up to one edit per 20 characters."""
     documents = _read(spark, folder, "documents")
     return line_dedup.count_repeated_lines(documents, line_dedup.repeated_lines(documents))
 

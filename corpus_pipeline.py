@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier line of any document up to one edit."""
+    """Remove lines that repeat an earlier line of any document, up to one edit per 20 characters."""
     return line_dedup.drop_repeated_lines(docs, line_dedup.repeated_lines(docs))
 
 

@@ -121,7 +121,7 @@ def test_repeated_lines(docs, spark, none):
     seen, want = set(), {}
     for i, h, t in ordered:
         for at, line in enumerate((t or "").split("\n")):
-            if len(line.strip(" ")) >= 20:
+            if line.strip():
                 if line in seen or any(near(line, s) for s in seen):
                     want.setdefault((i, h), []).append(at)
                 seen.add(line)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import bpe, decontamination, line_dedup, near_duplicates, quality, repeats, shards, token_files, toxicity, url_rules
+from closebook.llm import bpe, decontamination, hard_negatives, license_scan, line_dedup, near_duplicates, prefix_trie, quality, repeats, shards, token_files, toxicity, url_rules
 from closebook.session import scratch_path
 from closebook.sources.tables import table_path
 
@@ -110,3 +110,21 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every 100-byte string that occurs earlier in the corpus, and give the digest of what is left."""
     cleaned = repeats.remove_repeats(_read(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector stands under the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _read(spark, folder, "embeddings").select("vec_id", label.alias("label"), "embedding")
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan_licenses(_read(spark, folder, "documents"))
+
+
+def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of first turns, where each conversation shares up to eight turns with the fifth one at or before it."""
+    id = F.col("conv_id")
+    return prefix_trie.prefix_trie(_read(spark, folder, "conversations"), F.crc32(id.cast("string")) % 9, id - id % 5)

@@ -65,6 +65,11 @@ def _number(df: DataFrame, name: str) -> Column:
     return F.conv(F.rpad(F.substring(F.hex(F.col(name).cast("string")), 1, 14), 14, "0"), 16, 10).cast("double")
 
 
+def _below(bounds: list[float], number: Column) -> Column:
+    """How many of the bounds lie below a number."""
+    return F.coalesce(F.size(F.filter(F.lit(bounds), lambda bound: bound < number)), F.lit(0))
+
+
 def shard_rows(df: DataFrame, by: list[str], shards: int, bits: int = 5) -> DataFrame:
     """Add `curve` (long), `shard` (0 to shards - 1) and `slot` (0, 1, ... in its shard).
 
@@ -79,7 +84,7 @@ def shard_rows(df: DataFrame, by: list[str], shards: int, bits: int = 5) -> Data
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
     # A fixed number of quantiles for each column, from mergeable summaries of all rows.
     bounds = df.select(*(F.percentile_approx(n, steps, 1000).alias(f"q{i}") for i, n in enumerate(numbers))).first()
-    cells = [F.coalesce(F.size(F.filter(F.lit(q), lambda b, n=n: b < n)), F.lit(0)) if q else F.lit(0) for n, q in zip(numbers, bounds)]
+    cells = [_below(q, n) if q else F.lit(0) for n, q in zip(numbers, bounds)]
     cells = [F.when(n.isNull(), 0).otherwise(c) for n, c in zip(numbers, cells)]
     kept = [c for c in df.columns if c not in ("curve", "shard", "slot")]
     keyed = df.select(*kept, hilbert_index(cells, bits).alias("curve"), F.xxhash64(*kept).alias("_tie"), F.monotonically_increasing_id().alias("_row"))

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from closebook.llm.links import saved
 
-# Most grams in a window; a power of two.
-WIDEST = 8
+# Most grams in a window.
+WIDEST = 16
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,30 +29,42 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _gram(chars_per_edit: int) -> int:
+    """Characters of a gram."""
+    return max(chars_per_edit * 2 // 5, 1)
+
+
 def _window(size: Column, chars_per_edit: int) -> Column:
     """Grams per window, for a line whose shortest near-equal line has `size` characters."""
     edits = F.greatest(F.floor(size / chars_per_edit), F.lit(1))
-    room = F.floor(edits * chars_per_edit / (edits + 1)) - chars_per_edit // 2 + 1
-    wide = F.lit(1)
-    step = 2
-    while step <= WIDEST:
-        wide = F.when(room >= step, F.lit(step)).otherwise(wide)
+    room = F.floor(edits * chars_per_edit / (edits + 1)) - _gram(chars_per_edit) + 1
+    return F.greatest(F.least(room, F.lit(WIDEST)), F.lit(1)).cast("int")
+
+
+def _smallest(hashes: Column, wide: Column) -> Column:
+    """The smallest of each hash and those after it, `wide` in all; windows at the end are cut short."""
+
+    def with_shifted(by: Column) -> Callable[[Column], Column]:
+        return lambda h: F.when(by > 0, F.zip_with(h, F.slice(h, by + 1, F.size(h)), lambda x, y: F.least(x, y))).otherwise(h)
+
+    # Doubled while that fits, then once more by what is missing.
+    reach = F.lit(1)
+    step = 1
+    while step < WIDEST:
+        hashes = _let(hashes, with_shifted(F.when(wide >= 2 * step, step).otherwise(0)))
+        reach = F.when(wide >= 2 * step, 2 * step).otherwise(reach)
         step *= 2
-    return wide
+    return _let(hashes, with_shifted(wide - reach))
 
 
 def _keys(lines: DataFrame, chars_per_edit: int) -> DataFrame:
     """One row per line and run of windows with one smallest gram: n, size, key, at and windows."""
-    gram = chars_per_edit // 2
+    gram = _gram(chars_per_edit)
     size = F.length("line")
     wide = _window(size - F.floor(size / chars_per_edit), chars_per_edit)
     # Characters of four bytes each can be cut out without counting from the start.
     hashes = _let(F.encode("line", "UTF-32"), lambda text: F.transform(F.sequence(F.lit(0), size - gram), lambda i: F.xxhash64(F.substring(text, i * 4 + 1, F.lit(4 * gram)))))
-    step = 1
-    while step < WIDEST:
-        # The smallest of twice as many neighbours; windows at the end are cut short.
-        widened = _let(hashes, lambda h, s=step: F.when(wide > s, F.zip_with(h, F.slice(h, s + 1, F.size(h)), lambda x, y: F.least(x, y))).otherwise(h))
-        hashes, step = widened, step * 2
+    hashes = _smallest(hashes, wide)
 
     def runs(h: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: (i == 0) | (F.get(h, i) != F.get(h, i - 1)))
@@ -71,10 +83,10 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, chars_per_edit: int) -> DataF
 
 def _near_lines(lines: DataFrame, chars_per_edit: int) -> DataFrame:
     """Numbers of the lines that nearly equal one with a smaller number."""
-    # Dealt out before they are grouped: a line's rows stay neighbours and pack well.
+    # Dealt out once, for the counts and the rows; a common key is never gathered in a list.
     keys = _keys(lines, chars_per_edit).repartition("key")
-    shared = keys.groupBy("key").agg(F.collect_list(F.struct("n", "size", "at", "windows")).alias("of")).where("size(of) > 1")
-    keys = saved(shared.select("key", F.array_min("of.n").alias("least"), F.inline("of")), "keys")
+    shared = keys.groupBy("key").agg(F.min("n").alias("least"), F.max("n").alias("most")).where("least < most")
+    keys = saved(keys.join(shared.drop("most"), "key"), "keys")
     # Most copies of a line are near its first one, so each line is held against one likely line before all others.
     likely = keys.where("least < n").groupBy("n", "least").agg(F.sum("windows").alias("common")).groupBy(F.col("n").alias("b")).agg(F.max_by("least", "common").alias("a"))
     found = saved(_confirmed(likely, lines, chars_per_edit), "near")
@@ -87,7 +99,7 @@ def _near_lines(lines: DataFrame, chars_per_edit: int) -> DataFrame:
     # An edit spoils at most the windows that reach over it; the rest is common, if both lines have windows of one width.
     edits = F.floor(F.col("size") / chars_per_edit)
     wide, other = (_window(F.col(c) - F.floor(F.col(c) / chars_per_edit), chars_per_edit) for c in ("size", "longer"))
-    left = F.col("size") - edits - (edits + 1) * (wide + (chars_per_edit // 2 - 2))
+    left = F.col("size") - edits - (edits + 1) * (wide + (_gram(chars_per_edit) - 2))
     pairs = pairs.where((wide != other) | (F.col("common") >= left))
     return found.union(_confirmed(pairs.select("a", "b"), lines, chars_per_edit))
 

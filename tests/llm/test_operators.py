@@ -194,6 +194,21 @@ def test_shards_are_even(docs, rows, none):
     assert shards.shard_rows(none.select("doc_id"), ["doc_id"], 7).count() == 0
 
 
+def test_shards_span_few_values(spark):
+    cells = spark.range(4000).select("id", (F.col("id") % 8).alias("x"), F.expr("cast(id div 8 % 8 as string)").alias("y"))
+    placed = shards.shard_rows(cells, ["x", "y"], 16)
+    assert placed.select("curve").distinct().count() == 64
+    spread = placed.groupBy("shard").agg(F.count_distinct("x", "y").alias("n")).agg(F.max("n")).first()[0]
+    assert spread <= 6  # of 64 pairs of values
+
+
+def test_keys_are_fewer_than_characters(spark):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=size)) for size in (40, 100, 400)]
+    lines = spark.createDataFrame(list(enumerate(texts)), "n long, line string")
+    assert line_dedup._keys(lines, 20).count() < sum(map(len, texts)) / 3
+
+
 def test_repeated_strings(spark, docs, rows, none):
     order = {(r.doc_id, r.text): r.h for r in docs.select("doc_id", "text", F.hash("text").alias("h")).collect()}
     seen, want = set(), {}

@@ -67,7 +67,8 @@ def _number(df: DataFrame, name: str) -> Column:
 
 def _below(bounds: list[float], number: Column) -> Column:
     """How many of the bounds lie below a number."""
-    return F.coalesce(F.size(F.filter(F.lit(bounds), lambda bound: bound < number)), F.lit(0))
+    # In an array of one, so that the number is worked out once and not for every bound.
+    return F.coalesce(F.transform(F.array(number), lambda once: F.size(F.filter(F.lit(bounds), lambda bound: bound < once)))[0], F.lit(0))
 
 
 def shard_rows(df: DataFrame, by: list[str], shards: int, bits: int = 5) -> DataFrame:
@@ -87,7 +88,10 @@ def shard_rows(df: DataFrame, by: list[str], shards: int, bits: int = 5) -> Data
     cells = [_below(q, n) if q else F.lit(0) for n, q in zip(numbers, bounds)]
     cells = [F.when(n.isNull(), 0).otherwise(c) for n, c in zip(numbers, cells)]
     kept = [c for c in df.columns if c not in ("curve", "shard", "slot")]
-    keyed = df.select(*kept, hilbert_index(cells, bits).alias("curve"), F.xxhash64(*kept).alias("_tie"), F.monotonically_increasing_id().alias("_row"))
+    # Columns of their own, as the curve reads every bit of a cell apart.
+    places = [f"_cell{i}" for i in range(len(by))]
+    keyed = df.select(*kept, *(c.alias(p) for c, p in zip(cells, places)), F.xxhash64(*kept).alias("_tie"), F.monotonically_increasing_id().alias("_row"))
+    keyed = keyed.select(*kept, hilbert_index([F.col(p) for p in places], bits).alias("curve"), "_tie", "_row")
     order = ["curve", "_tie", "_row"]
     # Written once: the place in its partition and the partitions' sizes must come from the same run.
     path = scratch_path(spark, "shards")

@@ -75,3 +75,8 @@ def lenient_amount(c: Column | str, dtype: str = "decimal(18,2)") -> Column:
 def contains_ci(c: Column | str, term: str) -> Column:
     """Case-insensitive substring test; null text never matches."""
     return F.coalesce(F.lower(_col(c)).contains(F.lower(F.lit(term))), F.lit(False))
+
+
+def plain_name(name: Column) -> Column:
+    """A name's letters and digits, which compare without case and accents."""
+    return F.collate(F.regexp_replace(name, r"[^\p{L}\p{M}\p{N}]", ""), "UNICODE_CI_AI")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import rules
-from closebook.plans import claims, close, filing, landing, ledger, motor, premiums, profiling, registry, reinsurance, reserves, treaties
+from closebook.plans import claims, close, filing, intake, landing, ledger, motor, premiums, profiling, registry, reinsurance, reserves, treaties
 from closebook.session import scratch_path
 from closebook.sources import sheets
 from closebook.sources.tables import Tables
@@ -449,6 +449,11 @@ def csv_trial_balance_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.read_csv_sheets(spark, folder).drop("source_file")
 
 
+def trial_balance_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per uploaded `.csv` sheet in `folder`: accepted or not, the columns it lacks, and its row counts."""
+    return intake.intake_control(sheets.read_uploaded_sheets(spark, folder))
+
+
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Trial-balance workbooks (`.xlsx`) in `folder`, first sheet, as raw text rows."""
     return sheets.read_workbooks(spark, folder)

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from closebook.functions.dates import as_date, in_days
 from closebook.session import scratch_path
 
+# Most files that one landed day or month is written to.
+FILES_PER_DAY = 4
+
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet", **options) -> None:
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols)
@@ -52,10 +55,18 @@ def _replace_period(rows: DataFrame, path: str, partition: str, posted: str, f1,
         stored = spark.read.schema(rows.schema).parquet(path).where(F.col(partition).isin(touched))
         outside = stored.where(~F.coalesce(in_days(posted, first, last), F.lit(False)))
         rows = rows.unionByName(outside.select(*rows.columns))
+    _replace_partitions(rows, path, partition, touched)
+
+
+def _replace_partitions(rows: DataFrame, path: str, partition: str, touched: list[dt.date]) -> None:
+    """Overwrite the partitions of `rows`, which may read the table itself; empty those of `touched` without rows."""
+    spark = rows.sparkSession
     staged = scratch_path(spark, "landing")
     rows.write.parquet(staged)  # read from here, as the table is about to change
     rows = spark.read.schema(rows.schema).parquet(staged)
-    _overwrite_partitions(rows, path, partition)
+    # Dealt out by day and a hash, so that a day has a few files and a large day several tasks.
+    spread = F.pmod(F.xxhash64(*(c for c in rows.columns if c != partition)), F.lit(FILES_PER_DAY))
+    _overwrite_partitions(rows.repartition(partition, spread), path, partition)
     filled = {r[0] for r in rows.where(F.col(partition).isin(touched)).select(partition).distinct().collect()} if touched else set()
     for day in touched:
         if day not in filled:
@@ -70,6 +81,21 @@ def _partition_dates(spark, path: str, partition: str) -> list[dt.date]:
     return sorted(dt.date.fromisoformat(st.getPath().getName().split("=", 1)[1]) for st in found)
 
 
+def replace_sheets(rows: DataFrame, sheets: DataFrame, path: str) -> None:
+    """Replace the sheets named in `sheets` (entidad, fecha_reporte) by `rows` in a table partitioned by date.
+
+    Other sheets of the same dates are written back; dates without an upload
+    aren't touched. A date whose last sheet has gone is left empty.
+    """
+    spark = rows.sparkSession
+    dates = [r[0] for r in sheets.select("fecha_reporte").distinct().collect()]
+    touched = [d for d in _partition_dates(spark, path, "fecha_reporte") if d in dates]
+    if touched:
+        stored = spark.read.schema(rows.schema).parquet(path).where(F.col("fecha_reporte").isin(touched))
+        rows = rows.unionByName(stored.join(F.broadcast(sheets), ["entidad", "fecha_reporte"], "left_anti"))
+    _replace_partitions(rows, path, "fecha_reporte", touched)
+
+
 def land_receipts(landed: DataFrame, path: str, quarantine_path: str, f1, f2) -> None:
     """Store the period's landed receipts by collection month, and quarantined rows with their reason apart.
 

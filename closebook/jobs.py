@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import rules
-from closebook.plans import claims, close, filing, intake, landing, ledger, motor, premiums, profiling, registry, reinsurance, reserves, treaties
+from closebook.plans import claims, close, filing, intake, landing, ledger, motor, premiums, profiling, registry, reinsurance, reserves, results, treaties
 from closebook.session import scratch_path
 from closebook.sources import sheets
 from closebook.sources.tables import Tables
@@ -468,6 +468,18 @@ def claims_reserve_by_line(spark: SparkSession, folder: str, valuation=rules.DEF
     return claims.claims_reserve_by_line(t.claims, t.business_lines, t.line_mapping, valuation)
 
 
+def loss_ratio_by_line(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
+    """Technical result of the period per standard line: earned premium, cost of claims and their ratio."""
+    t = Tables(spark, folder)
+    return results.loss_ratio_by_line(t.policy_receipts, t.business_lines, t.receipt_covers, t.line_mapping, t.claims, f1, f2)
+
+
+def ibnr_reserve_by_line(spark: SparkSession, folder: str, valuation=rules.DEFAULT_F2) -> DataFrame:
+    """Reserve for claims incurred but not yet reported, per standard line and month of occurrence."""
+    t = Tables(spark, folder)
+    return results.ibnr_reserve_by_line(t.claims, t.business_lines, t.line_mapping, valuation)
+
+
 def reinsurer_accounts(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
     """Account with each reinsurer per line: premium ceded, claims recovered and the balance due."""
     t = Tables(spark, folder)

@@ -35,6 +35,12 @@ def paid_before(end: Column) -> Column:
     return F.coalesce(total, F.lit(0).cast(TOTAL))
 
 
+def outstanding(end: Column) -> Column:
+    """Estimate of a claim less what has been paid on it, never negative; null unless it is open at `end`."""
+    still_open = (F.col("fnotificacion") < end) & (F.col("fcierre").isNull() | (F.col("fcierre") >= end))
+    return F.when(still_open, F.greatest(F.coalesce("mestimado", F.lit(0)).cast(TOTAL) - paid_before(end), F.lit(0)).cast(TOTAL))
+
+
 def claims_reserve_by_line(claims: DataFrame, lines: DataFrame, mapping: DataFrame, valuation=rules.DEFAULT_F2) -> DataFrame:
     """Outstanding reserve of the claims open at the end of `valuation`, per standard line, with totals.
 
@@ -86,7 +92,7 @@ def reinsurer_accounts(
 
 
 # Expected results as DuckDB SQL.
-_CLAIMS_CTE = f"""
+CLAIMS_CTE = f"""
 named AS (
   SELECT c.*, CASE WHEN {S.trim('b.xdescripcion_l')} = 'AUTOMOVIL' AND NOT coalesce({S.trim('c.ccober')} IN ('1', '2'), false)
                    THEN 'Responsabilidad Civil Vehículos' ELSE {S.trim('b.xdescripcion_l')} END AS name
@@ -99,7 +105,7 @@ cl AS (
 pay AS (SELECT nsiniestro, p.fpago AS fpago, p.monto AS monto FROM (SELECT DISTINCT nsiniestro, unnest(pagos) AS p FROM claims))"""
 
 CLAIMS_RESERVE_BY_LINE_SQL = f"""
-WITH {_CLAIMS_CTE},
+WITH {CLAIMS_CTE},
 o AS (
   SELECT cl.line, coalesce(mestimado, 0) AS estimated,
          coalesce((SELECT sum(monto) FROM pay WHERE pay.nsiniestro = cl.nsiniestro AND fpago < {S.F2_NEXT}), 0) AS paid
@@ -112,7 +118,7 @@ FROM o GROUP BY GROUPING SETS ((line), ())
 """
 
 REINSURER_ACCOUNTS_SQL = f"""
-WITH {S.technical_detail_cte(S.DEFAULT_PERIOD)}, {_CLAIMS_CTE},
+WITH {S.technical_detail_cte(S.DEFAULT_PERIOD)}, {CLAIMS_CTE},
 ceded AS (SELECT t.id_tasa, sum(round(t.tasa * tech.gross, 2)) AS v FROM treaty_rates t JOIN tech
       ON tech.standard_line = t.ramo_estandar AND CAST(tech.fdesde AS DATE) BETWEEN t.desde AND t.hasta GROUP BY 1),
 recovered AS (SELECT t.id_tasa, sum(round(t.tasa * pay.monto, 2)) AS v FROM treaty_rates t JOIN cl

@@ -116,8 +116,9 @@ def classify_receipts(receipts: DataFrame, lines: DataFrame, covers: DataFrame,
         F.col("mpcedida").alias("ceded"),
         *extra,
     )
-    r = r.join(line_names(lines), "cramo", "left")
-    r = r.join(chosen_coverage(covers, r), "cnrecibo", "left")
+    # The receipts' numbers alone cut the coverages; line names come after.
+    chosen = chosen_coverage(covers, receipts.select(trim_ws("cnrecibo").alias("cnrecibo")))
+    r = r.join(chosen, "cnrecibo", "left").join(line_names(lines), "cramo", "left")
     return r.withColumn("line", motor_line(F.col("raw_line"), F.col("ccober")))
 
 

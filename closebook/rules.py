@@ -151,3 +151,32 @@ PAGE_SIZE = 10
 
 # Largest rule or dimension table that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+
+# Column labels of the stored receipt report, by receipt field.
+RECEIPT_LABELS = {
+    "cnpoliza": "Nº de Póliza",
+    "ramo": "Ramo",
+    "femision": "Fecha de Emision Recibo",
+    "fdesde_pol": "Fecha desde Póliza",
+    "fhasta_pol": "Fecha Hasta Póliza",
+    "ctenedor": "Cédula Tomador",
+    "cnrecibo": "Nro de Recibo",
+    "fdesde": "Fecha desde Recibo",
+    "fhasta": "Fecha hasta Recibo",
+    "fcobro": "Fecha de Cobro",
+    "cmoneda": "Moneda",
+    "ptasamon_pago": "Tasa de Cambio",
+    "msumabruta": "Suma Asegurada",
+    "msumabrutaext": "Suma Asegurada Moneda Extranjera",
+    "mprimabruta": "Prima Bruta",
+    "mprimabrutaext": "Prima Bruta Moneda Extranjera",
+    "pcomision": "Porcentaje de Comisión",
+    "mcomision": "Monto de Comisión",
+    "mcomisionext": "Monto Comision Extranjera",
+    "mpcedida": "Prima Cedida en Reaseguro",
+    "mpcedidaext": "Prima Cedida Moneda Extranjera",
+    "mpfp": "Prima Cedida Facultativo",
+    "mpfpext": "Prima Cedida Facultativo Moneda Extranjera",
+    "mpret": "Prima Retenida",
+    "mpretext": "Prima Retenida Moneda Extranjera",
+}

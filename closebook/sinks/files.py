@@ -28,10 +28,14 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str, fmt: s
     writer.format(fmt).save(path)
 
 
+def period_label(f1, f2) -> str:
+    """How a period is written in stored reports."""
+    return f"{as_date(f1).isoformat()}_{as_date(f2).isoformat()}"
+
+
 def write_period_report(df: DataFrame, path: str, f1, f2) -> None:
     """Store a report keyed by its period (`period=<f1>_<f2>`); a rerun replaces that period only."""
-    label = f"{as_date(f1).isoformat()}_{as_date(f2).isoformat()}"
-    _overwrite_partitions(df.withColumn("period", F.lit(label)), path, "period")
+    _overwrite_partitions(df.withColumn("period", F.lit(period_label(f1, f2))), path, "period")
 
 
 def write_monthly_history(df: DataFrame, path: str) -> None:

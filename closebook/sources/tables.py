@@ -61,3 +61,8 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
+
+
+def open_tables(spark: SparkSession, source: str | Tables) -> Tables:
+    """The input tables of a folder; a provider such as `sources.jdbc.DatabaseTables` is taken as it is."""
+    return Tables(spark, source) if isinstance(source, str) else source

@@ -5,26 +5,39 @@
     python -m closebook close_run /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/reports
     python -m closebook land /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/landed
     python -m closebook update_registry /data/close --out /data/registry
+    python -m closebook intake /data/uploads --out /data/sheets
 
 Without `--out` the first rows are printed. `--out` stores the result as
 Parquet (overwriting that folder); `--filings` writes the regulator's files.
 `close_run` stores every close report of the period under `--out`. `land` stores
 the period's receipts, quarantined receipts and journal lines there, and
-`update_registry` the next version of the document registry.
+`update_registry` the next version of the document registry. `intake` stores
+uploaded trial-balance sheets, incomplete ones apart. A history by month replaces
+only the months that it holds, and the filings come with a table of the cells that
+could not be read. Instead of a folder, jobs take the `jdbc:` URL of a database;
+`--properties` names a JSON file with its user, password and driver.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import os
 
 from closebook import jobs, rules
+from closebook.plans import filing, intake
 from closebook.plans.close_run import run_month_end_close
 from closebook.session import build_session
 from closebook.sinks import files
 from closebook.sinks.registry_store import RegistryStore
-from closebook.sources.tables import Tables
+from closebook.sources import sheets
+from closebook.sources.jdbc import DatabaseTables
+from closebook.sources.tables import open_tables
+
+
+# Commands that store several tables.
+COMMANDS = ("close_run", "land", "update_registry", "intake")
 
 
 def _job_names() -> list[str]:
@@ -40,15 +53,16 @@ def land(spark, folder: str, out: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2)
 
 def update_registry(spark, folder: str, out: str) -> int:
     """Apply the folder's uploads and changes to the registry stored under `out`; return the new version."""
-    t = Tables(spark, folder)
+    t = open_tables(spark, folder)
     return RegistryStore(spark, out).apply(t.document_uploads, t.document_changes, initial=t.product_documents)
 
 
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run the job and print or store its result."""
     parser = argparse.ArgumentParser(prog="closebook", description="Run a close job over a folder of Parquet tables.")
-    parser.add_argument("job", choices=["close_run", "land", "update_registry", *_job_names()])
-    parser.add_argument("folder", help="folder holding <table>.parquet inputs")
+    parser.add_argument("job", choices=[*COMMANDS, *_job_names()])
+    parser.add_argument("folder", help="folder holding <table>.parquet inputs, or a jdbc: URL")
+    parser.add_argument("--properties", help="JSON file with the database's connection properties")
     parser.add_argument("--f1", help="first day of the close period (yyyy-mm-dd)")
     parser.add_argument("--f2", help="last day of the close period (yyyy-mm-dd)")
     parser.add_argument("--out", help="store the result here as Parquet")
@@ -59,27 +73,41 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(args.master)
     period = {k: v for k, v in (("f1", args.f1), ("f2", args.f2)) if v}
-    if args.job in ("close_run", "land", "update_registry") and not args.out:
+    if args.job in COMMANDS and not args.out:
         parser.error(f"{args.job} needs --out")
+    source = args.folder
+    if source.startswith("jdbc:"):
+        properties = {}
+        if args.properties:
+            with open(args.properties, encoding="utf-8") as f:
+                properties = json.load(f)
+        source = DatabaseTables(spark, source, properties)
+    if args.job == "intake":
+        intake.store_intake(sheets.read_uploaded_sheets(spark, source), args.out).show(args.rows, truncate=False)
+        return
     if args.job == "land":
-        land(spark, args.folder, args.out, **period)
+        land(spark, source, args.out, **period)
         return
     if args.job == "update_registry":
-        print(f"version {update_registry(spark, args.folder, args.out)}")
+        print(f"version {update_registry(spark, source, args.out)}")
         return
     if args.job == "close_run":
-        for name, path in run_month_end_close(spark, args.folder, args.out, **period).items():
+        for name, path in run_month_end_close(spark, source, args.out, **period).items():
             print(f"{name}\t{path}")
         return
     fn = getattr(jobs, args.job)
     kwargs = {k: v for k, v in (("f1", args.f1), ("f2", args.f2)) if v and k in inspect.signature(fn).parameters}
-    result = fn(spark, args.folder, **kwargs)
+    result = fn(spark, source, **kwargs)
     if args.filings:
         for path in files.write_filings(result, args.filings):
             print(path)
+        unread = filing.trial_balance_quarantine(open_tables(spark, source).trial_balance_rows)
+        unread.write.mode("overwrite").parquet(os.path.join(args.filings, "quarantine"))
     elif args.out and "f1" in inspect.signature(fn).parameters:
         first, last = (kwargs.get(k, inspect.signature(fn).parameters[k].default) for k in ("f1", "f2"))
         files.write_period_report(result, args.out, first, last)  # other periods stay
+    elif args.out and "month" in result.columns:
+        files.write_monthly_history(result, args.out)
     elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

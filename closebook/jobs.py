@@ -169,9 +169,9 @@ def ledger_daily_movement(spark: SparkSession, folder: str) -> DataFrame:
 # --- reinsurance and reserves ----------------------------------------------
 
 
-def quota_share_cession(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
-    """Treaty rate, ceded and retained premium per collected receipt."""
-    return reinsurance.quota_share_cession(technical_receipt_detail(spark, folder, f1, f2))
+def quota_share_cession(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2, rates: dict | None = None) -> DataFrame:
+    """Treaty rate, ceded and retained premium per collected receipt; `rates` by standard line replace the treaty's."""
+    return reinsurance.quota_share_cession(technical_receipt_detail(spark, folder, f1, f2), rates)
 
 
 def reinsurance_bordereau(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
@@ -179,10 +179,8 @@ def reinsurance_bordereau(spark: SparkSession, folder: str, f1=rules.DEFAULT_F1,
     return reinsurance.reinsurance_bordereau(technical_receipt_detail(spark, folder, f1, f2))
 
 
-def bordereau_by_month(
-    spark: SparkSession, folder: str, first_month=rules.HISTORY_FIRST_MONTH, last_month=rules.HISTORY_LAST_MONTH
-) -> DataFrame:
-    """Gross, recorded and computed ceded premium per month and standard line over the history."""
+def bordereau_by_month(spark: SparkSession, folder: str, first_month=None, last_month=None) -> DataFrame:
+    """Gross, recorded and computed ceded premium per month and standard line, over all months of the data."""
     t = open_tables(spark, folder)
     return reinsurance.bordereau_history(t.policy_receipts, t.business_lines, t.receipt_covers, t.line_mapping, first_month, last_month)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +67,13 @@ def standardize(df: DataFrame, name_col: str, dictionary: DataFrame, out_col: st
     return df.join(d, df[name_col] == d["_raw"], "left").drop("_raw")
 
 
-def cession_rate(line: Column) -> Column:
-    """Quota-share rate of a standard line as decimal(5,4); 0 for any other line or null."""
-    rate = F.lit(0).cast("decimal(5,4)")
-    expr = None
-    for name, value in rules.CESSION_RATES.items():
-        cond = line == F.lit(name)
-        expr = F.when(cond, F.lit(value).cast("decimal(5,4)")) if expr is None else expr.when(cond, F.lit(value).cast("decimal(5,4)"))
-    return expr.otherwise(rate)
+def cession_rate(line: Column, rates: Mapping[str, object] | None = None) -> Column:
+    """Quota-share rate of a standard line as decimal(5,4); 0 for a null line and those without a rate.
+
+    `rates` maps standard lines to rates (default: the treaty in force).
+    """
+    none = F.lit(0).cast("decimal(5,4)")
+    rate = none
+    for name, value in (rules.CESSION_RATES if rates is None else rates).items():
+        rate = F.when(line == F.lit(name), F.lit(str(value)).cast("decimal(5,4)")).otherwise(rate)
+    return rate

@@ -373,10 +373,12 @@ def classified_history(
     dictionary: DataFrame | None = None,
 ) -> DataFrame:
     """Receipts collected from `first_month` through `last_month`, classified like the close's
-    detail, each with `month`, the first day of its collection month."""
-    first, last = as_date(first_month), as_date(last_month)
+    detail, each with `month`, the first day of its collection month. Without a month, that
+    side is open."""
+    first = as_date(first_month) if first_month else dt.date(1, 1, 1)
+    end = add_months(as_date(last_month), 1) if last_month else dt.date(9999, 12, 31)
     dictionary = dictionary if dictionary is not None else checked_dictionary(mapping)
-    r = classify_receipts(collected_between(receipts, first, add_months(last, 1)), lines, covers)
+    r = classify_receipts(collected_between(receipts, first, end), lines, covers)
     return standardize(r, "line", dictionary).withColumn("month", F.trunc(F.to_date("fcobro"), "month"))
 
 

@@ -98,3 +98,21 @@ def run_month_end_close(
     sheet = spark.createDataFrame([(name, n, str(amount)) for name, n, amount in rows], "report string, n_rows bigint, amount string")
     store(sheet.withColumn("amount", F.col("amount").cast("decimal(28,2)")), "control")
     return paths
+
+
+# The control sheet as DuckDB SQL, for the default period: each report's own
+# statement, its rows counted and its control total taken.
+_REPORTS = [
+    ("premium_close", close.MONTH_END_PREMIUM_CLOSE_SQL, "technical_premium", "is_total"),
+    ("bordereau", reinsurance.REINSURANCE_BORDEREAU_SQL, "gross", "is_total"),
+    ("unearned_premium", reserves.UNEARNED_PREMIUM_BY_LINE_SQL, "premium", "is_total"),
+    ("refunds", premiums.PREMIUM_REFUNDS_BY_LINE_SQL, "net", "is_total"),
+    ("claims_reserve", claims.CLAIMS_RESERVE_BY_LINE_SQL, "outstanding", "is_total"),
+    ("receipts", close.RECEIPT_DETAIL_SQL, "mprimabruta", "true"),
+    ("ledger", ledger.LEDGER_DETAIL_EXPORT_SQL, "saldo", "true"),
+]
+
+MONTH_END_CLOSE_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, count(*) AS n_rows, CAST(coalesce(sum({amount}) FILTER ({counted}), 0) AS DECIMAL(28,2)) AS amount FROM ({sql})"
+    for name, sql, amount, counted in _REPORTS
+)

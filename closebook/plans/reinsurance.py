@@ -7,6 +7,8 @@ shuffle; only the bordereau aggregates, on about twenty standard lines.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,14 @@ from closebook.operators.relational import sum_or_zero, with_totals_row
 MONEY = "decimal(18,2)"
 
 
-def quota_share_cession(detail: DataFrame) -> DataFrame:
+def quota_share_cession(detail: DataFrame, rates: Mapping[str, object] | None = None) -> DataFrame:
     """Treaty rate of each receipt's standard line and its ceded and retained premium.
 
     Money is rounded to cents, halves away from zero; retained is gross minus
-    the rounded ceded amount, so ceded + retained = gross exactly.
+    the rounded ceded amount, so ceded + retained = gross exactly. `rates` maps
+    standard lines to other rates than those of the treaty in force.
     """
-    rate = cession_rate(F.col("standard_line"))
+    rate = cession_rate(F.col("standard_line"), rates)
     ceded = F.round(F.col("gross") * rate, 2).cast(MONEY)
     return detail.select(
         "cnrecibo",
@@ -36,9 +39,9 @@ def quota_share_cession(detail: DataFrame) -> DataFrame:
     )
 
 
-def cession_detail(detail: DataFrame) -> DataFrame:
+def cession_detail(detail: DataFrame, rates: Mapping[str, object] | None = None) -> DataFrame:
     """Cession rows that also carry the recorded ceded premium and the receipt dates."""
-    rate = cession_rate(F.col("standard_line"))
+    rate = cession_rate(F.col("standard_line"), rates)
     ceded = F.round(F.col("gross") * rate, 2).cast(MONEY)
     return detail.select(
         "cnrecibo",
@@ -54,9 +57,9 @@ def cession_detail(detail: DataFrame) -> DataFrame:
     )
 
 
-def reinsurance_bordereau(detail: DataFrame) -> DataFrame:
+def reinsurance_bordereau(detail: DataFrame, rates: Mapping[str, object] | None = None) -> DataFrame:
     """Per standard line: gross, recorded ceded, computed ceded and their difference; totals row."""
-    c = cession_detail(detail)
+    c = cession_detail(detail, rates)
     by_line = c.groupBy(F.col("standard_line").alias("line")).agg(
         sum_or_zero("gross").alias("gross"),
         sum_or_zero("recorded_ceded").alias("recorded_ceded"),
@@ -89,11 +92,11 @@ def bordereau_history(
     lines: DataFrame,
     covers: DataFrame,
     mapping: DataFrame,
-    first_month=rules.HISTORY_FIRST_MONTH,
-    last_month=rules.HISTORY_LAST_MONTH,
+    first_month=None,
+    last_month=None,
 ) -> DataFrame:
-    """The bordereau for every month from `first_month` to `last_month`, each receipt in the
-    month it was collected, from one read of the receipts."""
+    """The bordereau for every month of the data, or from `first_month` to `last_month`, each
+    receipt in the month it was collected, from one read of the receipts."""
     return bordereau_by_month(classified_history(receipts, lines, covers, mapping, first_month, last_month))
 
 
@@ -152,7 +155,7 @@ FROM body
 """
 
 BORDEREAU_BY_MONTH_SQL = f"""
-WITH {S.technical_detail_cte("fcobro >= TIMESTAMP '2025-07-01 00:00:00' AND fcobro < TIMESTAMP '2026-04-01 00:00:00'")},
+WITH {S.technical_detail_cte("fcobro IS NOT NULL")},
 c AS (
   SELECT date_trunc('month', fcobro)::DATE AS month, standard_line, gross, ceded AS recorded_ceded,
          CAST(round(gross * {S.CESSION_RATE_CASE.format(line='standard_line')}, 2) AS DECIMAL(18,2)) AS computed

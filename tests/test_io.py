@@ -18,6 +18,7 @@ from closebook.plans import close, filing, landing
 from closebook.sinks import files
 from closebook.sinks.registry_store import RegistryStore
 from closebook.sources.tables import read_table
+from closebook.plans import intake
 from closebook.sources import jdbc, sheets
 from closebook.sources.tables import MissingColumnsError, Tables, conform
 from closebook.streaming import ledger_stream, registry_stream
@@ -129,6 +130,58 @@ def test_workbook_reader_shared_strings_and_gaps(spark, workdir):
     assert [(r["row_no"], r["Codigo"], r["Saldo_inicial"], r["Debe"]) for r in rows] == [(1, "220101", "-12.5", None), (3, None, "#N/A", None)]
 
 
+def test_workbook_cells_without_references(spark, workdir):
+    whole = io.BytesIO(_shared_string_workbook())
+    with zipfile.ZipFile(whole) as old, zipfile.ZipFile(os.path.join(workdir, "balance_ACME_20260131.xlsx"), "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            new.writestr(name, text.replace(' r="A1"', "").replace(' r="B1"', "").replace(' r="B2"', "").replace("Saldo_inicial", "SALDO INICIAL"))
+    rows = sheets.read_workbooks(spark, workdir).orderBy("row_no").collect()
+    assert [(r["Codigo"], r["Saldo_inicial"]) for r in rows] == [("220101", "-12.5"), (None, "#N/A")]
+
+
+def _upload(folder: str, entity: str, text: str) -> None:
+    with open(os.path.join(folder, f"balance_{entity}_20260131.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_intake_matches_headers_and_sets_incomplete_sheets_aside(spark, workdir):
+    # Sheets made up for the test: one header spelled freely among 70 more columns, one without Haber, one without rows.
+    uploads, out = os.path.join(workdir, "uploads"), os.path.join(workdir, "out")
+    os.mkdir(uploads)
+    more = "".join(f",x{i}" for i in range(70))
+    _upload(uploads, "A", f"HABER,SALDO INICIAL,Código{more},debe,saldo-final\n2,1,220101{',-' * 70},3,4\n,,220102{',-' * 70},,\n")
+    _upload(uploads, "B", "Codigo,Saldo_inicial,Debe,Saldo_final\n1,2,3,4\n")
+    _upload(uploads, "C", "Codigo,Debe\n")
+    control = intake.store_intake(sheets.read_uploaded_sheets(spark, uploads), out)
+    got = {r["entidad"]: tuple(r)[2:] for r in control.collect()}
+    assert got == {"A": (True, None, 2, 2, 1), "B": (False, "Haber", 1, 1, 1), "C": (False, "Saldo_inicial,Haber,Saldo_final", 0, 0, 0)}
+    accepted, quarantine = os.path.join(out, "accepted"), os.path.join(out, "quarantine")
+    cells = ["Codigo", "Saldo_inicial", "Debe", "Haber", "Saldo_final"]
+    assert sorted(map(tuple, spark.read.parquet(accepted).select(cells).collect())) == [("220101", "1", "3", "2", "4"), ("220102", None, None, None, None)]
+    # B is corrected and uploaded alone: it leaves quarantine, and the other sheets stay.
+    again = os.path.join(workdir, "again")
+    os.mkdir(again)
+    _upload(again, "B", "Codigo,Saldo_inicial,Debe,Haber,Saldo_final\n1,2,3,5,4\n")
+    intake.store_intake(sheets.read_uploaded_sheets(spark, again), out)
+    stored = lambda path: {r[0] for r in spark.read.parquet(path).select("entidad").distinct().collect()}
+    assert stored(accepted) == {"A", "B"} and stored(quarantine) == {"C"}
+
+
+def test_jobs_read_their_tables_from_a_database(spark, sf0001):
+    # An in-memory database inside this JVM; no server or port is opened.
+    url, props = "jdbc:derby:memory:inputs;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    stored = Tables(spark, sf0001)
+    for name in ("policy_receipts", "business_lines", "receipt_covers", "line_mapping", "ledger_entries", "ledger_accounts"):
+        getattr(stored, name).write.jdbc(url, name, "overwrite", props)
+    remote = jdbc.DatabaseTables(spark, url, props, n=3)
+    assert remote.policy_receipts.rdd.getNumPartitions() == 3 and remote.policy_receipts.count() == stored.policy_receipts.count()
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(jobs.month_end_premium_close(spark, remote)) == rows(jobs.month_end_premium_close(spark, sf0001))
+    plan = jobs.receipt_detail(spark, remote)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(fcobro,2026-01-01" in plan
+
+
 def test_registry_store_versions_and_restart(spark, sf0001, workdir):
     t = Tables(spark, sf0001)
     store = RegistryStore(spark, os.path.join(workdir, "registry"))

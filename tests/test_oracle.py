@@ -7,7 +7,7 @@ import pytest
 import oracle
 from closebook import jobs
 from closebook.operators.dictionary import ConflictingDictionaryError, mapping_check
-from closebook.plans import claims, close, filing, landing, ledger, motor, premiums, profiling, registry, reinsurance, reserves, treaties
+from closebook.plans import claims, close, close_run, filing, landing, ledger, motor, premiums, profiling, registry, reinsurance, reserves, results, treaties
 from closebook.sources.tables import Tables
 from closebook.streaming import ledger_stream, registry_stream
 
@@ -21,6 +21,7 @@ PAIRS = [
     (jobs.technical_premiums_by_line, close.TECHNICAL_PREMIUMS_BY_LINE_SQL),
     (jobs.accounting_premiums_by_line, close.ACCOUNTING_PREMIUMS_BY_LINE_SQL),
     (jobs.month_end_premium_close, close.MONTH_END_PREMIUM_CLOSE_SQL),
+    (jobs.month_end_close_run, close_run.MONTH_END_CLOSE_RUN_SQL),
     (jobs.premium_close_display, close.PREMIUM_CLOSE_DISPLAY_SQL),
     (jobs.reconciliation_drilldown, close.RECONCILIATION_DRILLDOWN_SQL),
     (jobs.premium_close_by_month, close.PREMIUM_CLOSE_BY_MONTH_SQL),
@@ -78,6 +79,8 @@ PAIRS = [
     (jobs.document_state_durations, registry.DOCUMENT_STATE_DURATIONS_SQL),
     (jobs.claims_reserve_by_line, claims.CLAIMS_RESERVE_BY_LINE_SQL),
     (jobs.reinsurer_accounts, claims.REINSURER_ACCOUNTS_SQL),
+    (jobs.loss_ratio_by_line, results.LOSS_RATIO_BY_LINE_SQL),
+    (jobs.ibnr_reserve_by_line, results.IBNR_RESERVE_BY_LINE_SQL),
     (jobs.premium_refunds_by_line, premiums.PREMIUM_REFUNDS_BY_LINE_SQL),
     (jobs.premium_by_coverage, premiums.PREMIUM_BY_COVERAGE_SQL),
     (jobs.close_restatement_by_line, premiums.CLOSE_RESTATEMENT_BY_LINE_SQL),

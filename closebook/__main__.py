@@ -5,13 +5,15 @@
     python -m closebook close_run /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/reports
     python -m closebook land /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/landed
     python -m closebook update_registry /data/close --out /data/registry
+    python -m closebook update_treaties /data/close --out /data/treaties
     python -m closebook intake /data/uploads --out /data/sheets
 
 Without `--out` the first rows are printed. `--out` stores the result as
 Parquet (overwriting that folder); `--filings` writes the regulator's files.
 `close_run` stores every close report of the period under `--out`. `land` stores
 the period's receipts, quarantined receipts and journal lines there, and
-`update_registry` the next version of the document registry. `intake` stores
+`update_registry` the next version of the document registry, and `update_treaties` that of the
+registry of reinsurance contracts. `intake` stores
 uploaded trial-balance sheets, incomplete ones apart. A history by month replaces
 only the months that it holds, and the filings come with a table of the cells that
 could not be read. Instead of a folder, jobs take the `jdbc:` URL of a database;
@@ -31,13 +33,14 @@ from closebook.plans.close_run import run_month_end_close
 from closebook.session import build_session
 from closebook.sinks import files
 from closebook.sinks.registry_store import RegistryStore
+from closebook.sinks.treaty_store import TreatyStore
 from closebook.sources import sheets
 from closebook.sources.jdbc import DatabaseTables
 from closebook.sources.tables import open_tables
 
 
 # Commands that store several tables.
-COMMANDS = ("close_run", "land", "update_registry", "intake")
+COMMANDS = ("close_run", "land", "update_registry", "update_treaties", "intake")
 
 
 def _job_names() -> list[str]:
@@ -91,6 +94,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "update_registry":
         print(f"version {update_registry(spark, source, args.out)}")
         return
+    if args.job == "update_treaties":
+        print(f"version {TreatyStore(spark, args.out).apply(open_tables(spark, source).treaty_changes)}")
+        return
     if args.job == "close_run":
         for name, path in run_month_end_close(spark, source, args.out, **period).items():
             print(f"{name}\t{path}")

@@ -15,6 +15,44 @@ TREATY_COLUMNS = (
 NEW_CONTRACT_ACTION = "alta"
 
 
+def known_contracts(changes: DataFrame) -> DataFrame:
+    """What a part of the feed says of each contract: its first entry, its latest state and whether it is deleted.
+
+    Columns Contrato_Real, id (null), entry, latest and deleted. Parts of the
+    feed merge, in any order.
+    """
+    action = F.col("accion")
+    given = [c for c in TREATY_COLUMNS if c not in ("id", "Fecha_carga", "Estado", "Contrato_Real")]
+    return changes.groupBy("Contrato_Real").agg(
+        F.lit(None).cast("long").alias("id"),
+        F.min(F.when(action == NEW_CONTRACT_ACTION, F.struct("seq", "changed_at", *given))).alias("entry"),
+        F.max(F.when((action == rules.SET_STATE_ACTION) & F.col("Estado").isNotNull(), F.struct("changed_at", "seq", "Estado"))).alias("latest"),
+        F.coalesce(F.bool_or(action == rules.DELETE_ACTION), F.lit(False)).alias("deleted"),
+    )
+
+
+def merged_contracts(stored: DataFrame, more: DataFrame) -> DataFrame:
+    """Two parts' contracts as one; stored ids stay."""
+    return stored.unionByName(more).groupBy("Contrato_Real").agg(
+        F.max("id").alias("id"), F.min("entry").alias("entry"), F.max("latest").alias("latest"), F.bool_or("deleted").alias("deleted")
+    )
+
+
+def numbered(contracts: DataFrame, mark: int) -> DataFrame:
+    """Give contracts that were added but have no id the next ones after `mark`, in the order in which they were added."""
+    fresh = F.col("id").isNull() & F.col("entry").isNotNull()
+    new = consecutive_ids(contracts.where(fresh).drop("id").withColumn("_seq", F.col("entry.seq")), ["_seq"], "id", start=mark + 1)
+    return contracts.where(~fresh).unionByName(new.drop("_seq"))
+
+
+def current_contracts(contracts: DataFrame) -> DataFrame:
+    """The registry's rows: contracts that were added and not deleted, each in its latest state."""
+    listed = contracts.where(F.col("id").isNotNull() & ~F.col("deleted")).select("id", "Contrato_Real", "entry.*", F.col("latest.Estado").alias("Estado"))
+    return listed.withColumns(
+        {"Fecha_carga": F.date_format("changed_at", "yyyy-MM-dd"), "Estado": F.coalesce("Estado", F.lit(rules.LOADED_STATE))}
+    ).select(*TREATY_COLUMNS)
+
+
 def treaty_registry_snapshot(changes: DataFrame) -> DataFrame:
     """Contracts that the feed added and did not delete, each with its latest state.
 
@@ -22,22 +60,7 @@ def treaty_registry_snapshot(changes: DataFrame) -> DataFrame:
     so later changes never move an id. States and deletions count whenever
     they arrive; a contract added twice keeps its first entry.
     """
-    key, action = "Contrato_Real", F.col("accion")
-    given = [c for c in TREATY_COLUMNS if c not in ("id", "Fecha_carga", "Estado", key)]
-    entry = F.struct("changed_at", *given)
-    added = changes.where(action == NEW_CONTRACT_ACTION).groupBy(key).agg(F.min("seq").alias("seq"), F.min_by(entry, F.col("seq")).alias("_e"))
-    rows = added.select("seq", key, "_e.*").withColumn("Fecha_carga", F.date_format("changed_at", "yyyy-MM-dd")).drop("changed_at")
-    states = changes.where((action == rules.SET_STATE_ACTION) & F.col("Estado").isNotNull()).groupBy(key).agg(
-        F.max_by("Estado", F.struct("changed_at", "seq")).alias("_latest")
-    )
-    deleted = changes.where(action == rules.DELETE_ACTION).select(key).distinct()
-    numbered = consecutive_ids(rows, ["seq"], "id", start=1)
-    return (
-        numbered.join(deleted, key, "left_anti")
-        .join(states, key, "left")
-        .withColumn("Estado", F.coalesce("_latest", F.lit(rules.LOADED_STATE)))
-        .select(*TREATY_COLUMNS)
-    )
+    return current_contracts(numbered(known_contracts(changes), 0))
 
 
 # Expected result as DuckDB SQL.

@@ -1,13 +1,10 @@
 """Versioned storage of the document registry and its attachments.
 
 Parquet tables cannot be updated in place, so each run writes a whole new
-version and never touches the one it reads. A version lives in
-`<root>/version=<n>/attempt=<id>/` and counts only once that attempt's
-commit record (`<root>/version=<n>/commit=<id>/`, holding the id
-high-water mark) is complete. A run that stops before committing leaves an
-attempt nobody reads; the rerun computes the same version number from the
-same committed input and writes a fresh attempt, so ids and rows are never
-duplicated. Every version also keeps the ids of all uploads ever
+version (see `sinks.versions`) and never touches the one it reads. A run that
+stops before committing leaves nothing that is read, and one that finds its
+version taken by another run starts again from that one, so ids and rows are
+never duplicated or lost. Every version also keeps the ids of all uploads ever
 registered, so running the same batch again after a commit adds nothing, and
 the id high-water mark at which each change first arrived: a change concerns
 documents that existed then, never one that got its id later.
@@ -19,13 +16,13 @@ the uploads whose files it still holds.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.plans import registry as reg
+from closebook.sinks.versions import Versions
 
 ATTACHMENT_SCHEMA = "upload_id long, file_name string, stored_name string, n_bytes long, sha256 string, empty boolean, content binary"
 CHANGE_MARKS_SCHEMA = "seq long, mark long"
@@ -37,34 +34,11 @@ class RegistryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _exists(self, path: str) -> bool:
-        return self._fs.exists(self._path(path))
+        self.versions = Versions(spark, root)
 
     def committed_versions(self) -> list[int]:
-        """Versions whose commit record is complete, ascending."""
-        if not self._exists(self.root):
-            return []
-        out = []
-        for status in self._fs.listStatus(self._path(self.root)):
-            name = status.getPath().getName()
-            if name.startswith("version=") and self._commits(int(name.split("=", 1)[1])):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def _commits(self, version: int) -> list[str]:
-        """Attempt ids of a version whose commit record is complete, in name order."""
-        pattern = self._path(os.path.join(self.root, f"version={version}", "commit=*", "_SUCCESS"))
-        found = self._fs.globStatus(pattern) or []
-        return sorted(st.getPath().getParent().getName().split("=", 1)[1] for st in found)
-
-    def _commit_record(self, version: int):
-        attempt = self._commits(version)[0]
-        rec = self.spark.read.parquet(os.path.join(self.root, f"version={version}", f"commit={attempt}")).first()
-        return {"attempt": attempt, "high_water_mark": rec["high_water_mark"]}
+        """Numbers of the committed versions, ascending."""
+        return self.versions.committed()
 
     def create_if_missing(self, initial: DataFrame | None = None) -> int:
         """Create version 0 when no version exists: `initial` (an existing registry) or an
@@ -88,36 +62,26 @@ class RegistryStore:
         registry, attachments, _, _, hwm = self._read_all(version)
         return registry, attachments, hwm
 
-    def _base(self, version: int) -> str:
-        """Folder of a version's committed attempt."""
-        return os.path.join(self.root, f"version={version}", f"attempt={self._commits(version)[0]}")
-
     def _read_all(self, version: int | None = None):
         versions = self.committed_versions()
         if not versions:
             raise FileNotFoundError(f"no committed registry version under {self.root}")
         v = versions[-1] if version is None else version
-        rec = self._commit_record(v)
-        base = self._base(v)
-        stored = [os.path.join(self._base(n), "attachments") for n in versions if n <= v]
+        base = self.versions.folder(v)
+        stored = [os.path.join(self.versions.folder(n), "attachments") for n in versions if n <= v]
         held = self.spark.read.schema("upload_id long").parquet(os.path.join(base, "attachments_held"))
         return (
             self.spark.read.schema(schemas.PRODUCT_DOCUMENTS).parquet(os.path.join(base, "registry")),
             self.spark.read.schema(ATTACHMENT_SCHEMA).parquet(*stored).join(held, "upload_id", "left_semi"),
             self.spark.read.schema("upload_id long").parquet(os.path.join(base, "uploads_seen")),
             self.spark.read.schema(CHANGE_MARKS_SCHEMA).parquet(os.path.join(base, "change_marks")),
-            rec["high_water_mark"],
+            self.spark.read.parquet(os.path.join(base, "mark")).first()["high_water_mark"],
         )
 
-    def _commit(self, version: int, tables: dict[str, DataFrame], high_water_mark: int | None = None) -> None:
-        """Write a version's tables, then its commit record; by default the mark is the highest id written."""
-        attempt = uuid.uuid4().hex
-        base = os.path.join(self.root, f"version={version}", f"attempt={attempt}")
-        for name, table in tables.items():
-            table.write.parquet(os.path.join(base, name))
-        highest = reg.registry_high_water_mark(self.spark.read.schema(schemas.PRODUCT_DOCUMENTS).parquet(os.path.join(base, "registry")))
-        record = self.spark.createDataFrame([(max(highest, high_water_mark or 0),)], "high_water_mark long").coalesce(1)
-        record.write.mode("errorifexists").parquet(os.path.join(self.root, f"version={version}", f"commit={attempt}"))
+    def _commit(self, version: int, tables: dict[str, DataFrame], high_water_mark: int = 0) -> bool:
+        """Write a version's tables and the highest id given out; False if another run was first."""
+        highest = F.greatest(F.coalesce(F.max("id"), F.lit(0)), F.lit(high_water_mark)).cast("long")
+        return self.versions.commit(version, {**tables, "mark": tables["registry"].agg(highest.alias("high_water_mark"))})
 
     def apply(self, uploads: DataFrame, changes: DataFrame, initial: DataFrame | None = None) -> int:
         """Write the next version from the latest one, an upload batch and the change feed.
@@ -128,6 +92,11 @@ class RegistryStore:
         `initial` seeds version 0 when the store is new. Returns the new
         version number.
         """
+        while (version := self._next(uploads, changes, initial)) is None:
+            pass  # another run was first; go on from its version
+        return version
+
+    def _next(self, uploads: DataFrame, changes: DataFrame, initial: DataFrame | None) -> int | None:
         current = self.create_if_missing(initial)
         registry, attachments, seen, marks, hwm = self._read_all(current)
         fresh = uploads.join(seen, "upload_id", "left_anti")
@@ -135,11 +104,11 @@ class RegistryStore:
         marks = marks.unionByName(new_marks)
         known = changes.join(marks, "seq").where(F.col("id") <= F.col("mark")).select(*changes.columns)
         held = reg.remove_attachments(attachments, registry, known).select("upload_id")
-        self._commit(current + 1, {
+        committed = self._commit(current + 1, {
             "registry": reg.next_snapshot(registry, fresh, known, hwm),
             "attachments": reg.attachment_table(fresh),
             "attachments_held": held.unionByName(fresh.select("upload_id")),
             "uploads_seen": seen.unionByName(fresh.select("upload_id")),
             "change_marks": marks,
         }, hwm)
-        return current + 1
+        return current + 1 if committed else None

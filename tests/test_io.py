@@ -17,6 +17,7 @@ from closebook import jobs, schemas
 from closebook.plans import close, filing, landing
 from closebook.sinks import files
 from closebook.sinks.registry_store import RegistryStore
+from closebook.sinks.treaty_store import TreatyStore
 from closebook.sources.tables import read_table
 from closebook.plans import intake
 from closebook.sources import jdbc, sheets
@@ -447,3 +448,30 @@ def test_command_line_lands_a_period_and_updates_the_registry(spark, sf0001, wor
     main(["update_registry", sf0001, "--out", registry])
     assert "version 1" in capsys.readouterr().out
     assert RegistryStore(spark, registry).read()[0].count() == jobs.registry_snapshot_apply(spark, sf0001).count()
+
+
+def test_treaty_store_takes_batches_in_any_shape(spark, sf0001, workdir, monkeypatch):
+    feed = Tables(spark, sf0001).treaty_changes
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    store = TreatyStore(spark, os.path.join(workdir, "treaties"))
+    assert store.read()[0].count() == 0 and store.read()[1] == 0
+    middle = feed.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
+    early, late = feed.where(F.col("seq") <= middle), feed.where(F.col("seq") > middle)
+    store.apply(early)
+    ids = {r["Contrato_Real"]: r["id"] for r in store.read()[0].collect()}
+    # Another run commits the same version while this one is writing.
+    other, commit = TreatyStore(spark, store.versions.root), store.versions.commit
+    calls = []
+
+    def beaten(version, tables):
+        calls.append(version)
+        if len(calls) == 1:
+            other.apply(early)
+        return commit(version, tables)
+
+    monkeypatch.setattr(store.versions, "commit", beaten)
+    assert store.apply(late) == 3 and calls == [2, 3]
+    snapshot, mark = store.read()
+    assert rows(snapshot) == rows(jobs.treaty_registry_snapshot(spark, sf0001))
+    assert all(ids.get(r["Contrato_Real"], r["id"]) == r["id"] for r in snapshot.collect())
+    assert mark == feed.where("accion = 'alta'").select("Contrato_Real").distinct().count()

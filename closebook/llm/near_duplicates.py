@@ -102,7 +102,8 @@ def _shingle_sets(documents: DataFrame, classes: DataFrame, size: int) -> DataFr
             values, count = shingles(part.column("text"), size)
             yield pa.RecordBatch.from_arrays([pa.array(_set_ids(values, count)), ta.list_array(values.view(np.int64), count)], ["id", "shingles"])
 
-    keys = classes.select(F.col("doc_id").alias("_key")).distinct()
+    # Stored first, so that the join knows how few they are before it moves any text.
+    keys = saved(classes.select(F.col("doc_id").alias("_key")).distinct(), "keys")
     wanted = documents.select("doc_id", "text").join(keys, F.col("doc_id").eqNullSafe(F.col("_key")), "left_semi")
     return wanted.select("text").mapInArrow(run, "id long, shingles array<long>").dropDuplicates(["id"])
 

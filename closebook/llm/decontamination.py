@@ -25,6 +25,8 @@ from closebook.llm import textarrays as ta
 BLOCK_ITEMS, HALF_WINDOW = 4000, 32
 LATENT = 64
 TELLING_WORDS = 12
+# Part of an item's weight in rare words that a reworded copy must keep.
+TOLD = 0.55
 _WORD_BYTES = np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 # Words are looked up in a table of this many bits before their full hash is compared.
 _TABLE_BITS = np.uint64(22)
@@ -126,9 +128,11 @@ def find_leaks(
 
     `share` is the part of the item's words that the document has in order,
     within a stretch little longer than the item. From `copied` on it decides
-    alone; from `reworded` on the answer must occur there too: the words of the
-    column `answer`, or without one the item's rarest words. Null and
-    empty texts and items match nothing.
+    alone; from `reworded` on the answer must occur there too: four fifths of the
+    words of the column `answer`. Without that column the item's own words are
+    weighed by their rarity, and words of TOLD of that weight must occur, so
+    that common words alone never make a find. Null and empty texts and items
+    match nothing; repeated rows count once, and long texts are searched whole.
     """
     columns = ["item_id", "text", *([answer] if answer else [])]
     items = benchmark.select(*columns).where("length(trim(text)) > 0").dropDuplicates(["item_id", "text"])
@@ -148,6 +152,7 @@ def _search(documents: DataFrame, items: DataFrame, cosine: float, copied: float
     vocabulary = Vocabulary(hashes)
     rows, n = document_frequencies(documents, vocabulary)
     weight = np.log((n + 1) / (rows + 1)) + 1e-3
+    rarity = weight.copy()
     words = [hashes[a:b].tolist() for a, b in zip(first, first[1:])]
     numbers = [vocabulary.numbers(hashes[a:b])[1] for a, b in zip(first, first[1:])]
     # Only the rarest words of each item point to it; the others weigh nothing.
@@ -159,9 +164,9 @@ def _search(documents: DataFrame, items: DataFrame, cosine: float, copied: float
     vectors = vectors.astype(np.float32)
     if answer:
         told, cut = _words(pa.array(held[answer], pa.string()))
-        answers = [set(told[a:b].tolist()) for a, b in zip(cut, cut[1:])]
+        answers = [(dict.fromkeys(told[a:b].tolist(), 1.0), 0.8) for a, b in zip(cut, cut[1:])]
     else:
-        answers = [set(vocabulary.hashes[sorted(set(w.tolist()), key=lambda i: (-weight[i], i))[: max(3, len(w) // 8)]].tolist()) for w in numbers]
+        answers = [(dict(zip(vocabulary.hashes[w].tolist(), rarity[w].tolist())), TOLD) for w in numbers]
     ids = held["item_id"].tolist()
     bags = [np.unique(w, return_counts=True) for w in numbers]
     sizes = np.diff(first)
@@ -230,8 +235,13 @@ def _share_enough_words(
     return enough
 
 
-def _share(item: list[int], near: list[int], answer: set[int], copied: float, reworded: float) -> float:
-    """The item's share found in order in the best stretch of `near`; 0 if it does not decide."""
+def _share(item: list[int], near: list[int], answer: tuple[dict[int, float], float], copied: float, reworded: float) -> float:
+    """The item's share found in order in the best stretch of `near`; 0 if it does not decide.
+
+    `answer` holds the weights of the words that a reworded copy keeps, and the part of them it needs.
+    """
+    weights, part = answer
+    needed = part * sum(weights.values())
     size, best = len(item), 0.0
     room = size + max(2, size // 4)
     if common_subsequence(item, near) < reworded * size:
@@ -239,6 +249,6 @@ def _share(item: list[int], near: list[int], answer: set[int], copied: float, re
     for start in range(0, max(1, len(near) - size + 1), max(1, size // 8)):
         stretch = near[start : start + room]
         share = common_subsequence(item, stretch) / size
-        if share > best and (share >= copied or share >= reworded and len(answer & set(stretch)) >= 0.8 * len(answer)):
+        if share > best and (share >= copied or share >= reworded and sum(weights[w] for w in weights.keys() & set(stretch)) >= needed):
             best = share
     return best

@@ -304,3 +304,15 @@ def test_digest_columns(spark):
     frame = spark.createDataFrame([(1, [5, 6], "ab")], "doc_id long, ids array<int>, decoded string")
     row = bpe.digests(frame).first()
     assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == (2, hashlib.sha256(b"5,6").hexdigest(), hashlib.sha256(b"ab").hexdigest())
+
+
+def test_reworded_benchmark_items_are_found_and_shared_common_words_are_not(spark):
+    """Made-up items of 40 words: one of every four words replaced still is a find, the common half alone isn't."""
+    common = [f"c{i}" for i in range(20)]
+    items = [[w for i in range(20) for w in (common[i], f"rare{n}x{i}")] for n in range(12)]
+    reworded = [(n, " ".join(f"new{n}x{i}" if (i + i // 4) % 4 == n % 4 else w for i, w in enumerate(words))) for n, words in enumerate(items)]
+    clean = [(100 + n, " ".join(w if i % 2 == 0 else f"else{n}x{i}" for i, w in enumerate(items[0]))) for n in range(60)]
+    documents = spark.createDataFrame(reworded + clean, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()}
+    assert found == {(n, n) for n in range(12)}

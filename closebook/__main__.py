@@ -4,6 +4,7 @@
     python -m closebook regulatory_filing_run /data/close --filings /data/filings
     python -m closebook close_run /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/reports
     python -m closebook land /data/close --f1 2026-01-01 --f2 2026-01-31 --out /data/landed
+    python -m closebook month_end_premium_close /data/landed --landed --f1 2026-01-01 --f2 2026-01-31
     python -m closebook update_registry /data/close --out /data/registry
     python -m closebook update_treaties /data/close --out /data/treaties
     python -m closebook intake /data/uploads --out /data/sheets
@@ -11,7 +12,8 @@
 Without `--out` the first rows are printed. `--out` stores the result as
 Parquet (overwriting that folder); `--filings` writes the regulator's files.
 `close_run` stores every close report of the period under `--out`. `land` stores
-the period's receipts, quarantined receipts and journal lines there, and
+the period's receipts, quarantined receipts and journal lines there, with the tables that a
+close joins to them; jobs read that folder with `--landed`. And
 `update_registry` the next version of the document registry, and `update_treaties` that of the
 registry of reinsurance contracts. `intake` stores
 uploaded trial-balance sheets, incomplete ones apart. A history by month replaces
@@ -31,7 +33,7 @@ from closebook import jobs, rules
 from closebook.plans import filing, intake
 from closebook.plans.close_run import run_month_end_close
 from closebook.session import build_session
-from closebook.sinks import files
+from closebook.sinks import files, landed
 from closebook.sinks.registry_store import RegistryStore
 from closebook.sinks.treaty_store import TreatyStore
 from closebook.sources import sheets
@@ -48,10 +50,8 @@ def _job_names() -> list[str]:
 
 
 def land(spark, folder: str, out: str, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> None:
-    """Store the period's receipts, quarantined receipts and journal lines under `out`."""
-    receipts = jobs.receipts_landing(spark, folder, f1, f2)
-    files.land_receipts(receipts, os.path.join(out, "receipts"), os.path.join(out, "receipts_quarantine"), f1, f2)
-    files.land_ledger(jobs.ledger_landing(spark, folder, f1, f2), os.path.join(out, "ledger"), f1, f2)
+    """Store the period's receipts and journal lines, and what a close joins to them, under `out`."""
+    landed.land(open_tables(spark, folder), out, f1, f2)
 
 
 def update_registry(spark, folder: str, out: str) -> int:
@@ -66,6 +66,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=[*COMMANDS, *_job_names()])
     parser.add_argument("folder", help="folder holding <table>.parquet inputs, or a jdbc: URL")
     parser.add_argument("--properties", help="JSON file with the database's connection properties")
+    parser.add_argument("--landed", action="store_true", help="the folder was stored by `land`; read only the period's partitions")
     parser.add_argument("--f1", help="first day of the close period (yyyy-mm-dd)")
     parser.add_argument("--f2", help="last day of the close period (yyyy-mm-dd)")
     parser.add_argument("--out", help="store the result here as Parquet")
@@ -85,6 +86,8 @@ def main(argv: list[str] | None = None) -> None:
             with open(args.properties, encoding="utf-8") as f:
                 properties = json.load(f)
         source = DatabaseTables(spark, source, properties)
+    if args.landed:
+        source = landed.LandedTables(spark, source)
     if args.job == "intake":
         intake.store_intake(sheets.read_uploaded_sheets(spark, source), args.out).show(args.rows, truncate=False)
         return

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,6 +42,11 @@ def in_days(c: Column | str, first: dt.date, last: dt.date) -> Column:
     return (col >= ts_literal(first)) & (col < ts_literal(last + dt.timedelta(days=1)))
 
 
+def in_stored_days(df: DataFrame, partition: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Cut a table stored by `partition` (a date column) to the folders from `first` to `last`; others stay whole."""
+    return df.where(F.col(partition).between(F.lit(first), F.lit(last))) if partition in df.columns else df
+
+
 def add_months(d: dt.date, n: int) -> dt.date:
     """First-of-month arithmetic: the first day `n` months after the month of `d`."""
     y, m = divmod(d.year * 12 + d.month - 1 + n, 12)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook import rules
@@ -17,6 +17,15 @@ def trim_ws(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(rules.WHITESPACE_CHARS))
 
 
+# Column metadata of keys that are stored without white space around them.
+TRIMMED = "trimmed"
+
+
+def trimmed_key(df: DataFrame, name: str) -> Column:
+    """A trimmed text key. One stored that way is taken as it is, which keeps its table's buckets usable."""
+    return F.col(name) if df.schema[name].metadata.get(TRIMMED) else trim_ws(name).alias(name)
+
+
 def normalized_status(c: Column | str) -> Column:
     """Receipt status trimmed and upper-cased, so `c`, `C ` and `C` agree."""
     return F.upper(trim_ws(c))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook import rules, sqlparts as S
-from closebook.functions.dates import add_months, as_date, in_days, ts_literal
+from closebook.functions.dates import add_months, as_date, in_days, in_stored_days, ts_literal
 from closebook.functions.money import format_currency, variance_band
 from closebook.functions.text import (
     account_line_name,
@@ -29,6 +29,7 @@ from closebook.functions.text import (
     premium_name,
     receipt_number,
     trim_ws,
+    trimmed_key,
 )
 from closebook.operators.dictionary import checked_dictionary, mapping_check, standardize
 from closebook.operators.relational import bounded_broadcast, strict_sum, sum_or_zero, with_totals_row
@@ -59,11 +60,13 @@ def collected_receipts(receipts: DataFrame, f1, f2, legacy: bool = False) -> Dat
         period = (F.col("fcobro") >= ts_literal(f1)) & (F.col("fcobro") <= ts_literal(f2))
     else:
         period = in_days("fcobro", f1, f2)
+    receipts = in_stored_days(receipts, "collection_month", f1.replace(day=1), f2)
     return receipts.where(period).where(normalized_status("iestadorec") == rules.COLLECTED_STATUS)
 
 
 def collected_between(receipts: DataFrame, start: dt.date, end_exclusive: dt.date) -> DataFrame:
     """Collected receipts with fcobro in `[start, end_exclusive)`."""
+    receipts = in_stored_days(receipts, "collection_month", as_date(start).replace(day=1), as_date(end_exclusive))
     return receipts.where(
         (F.col("fcobro") >= ts_literal(start)) & (F.col("fcobro") < ts_literal(end_exclusive))
     ).where(normalized_status("iestadorec") == rules.COLLECTED_STATUS)
@@ -92,7 +95,7 @@ def chosen_coverage(covers: DataFrame, receipts: DataFrame) -> DataFrame:
     The coverages of all history are first cut to these receipts, so a close
     aggregates one period's coverages only.
     """
-    c = covers.select(trim_ws("cnrecibo").alias("cnrecibo"), trim_ws("ccober").alias("ccober"))
+    c = covers.select(trimmed_key(covers, "cnrecibo"), trim_ws("ccober").alias("ccober"))
     return c.join(receipts.select("cnrecibo"), "cnrecibo", "left_semi").groupBy("cnrecibo").agg(F.min("ccober").alias("ccober"))
 
 
@@ -219,7 +222,7 @@ def account_lines(accounts: DataFrame, dictionary: DataFrame, trim: bool = True)
 
 def ledger_in_period(ledger: DataFrame, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
     """Journal lines posted from f1 to f2; the filter reaches the Parquet scan."""
-    return ledger.where(in_days("fec_emis", as_date(f1), as_date(f2)))
+    return in_stored_days(ledger, "posting_date", as_date(f1), as_date(f2)).where(in_days("fec_emis", as_date(f1), as_date(f2)))
 
 
 def line_amount() -> Column:

@@ -19,6 +19,13 @@ from closebook.functions.text import normalized_status, trim_ws
 from closebook.operators.relational import bounded_broadcast
 
 
+# Receipts as they are stored, by collection month.
+LANDED_RECEIPTS = (
+    "cnrecibo string, status string, cnpoliza string, cramo int, fcobro timestamp_ntz, fdesde timestamp_ntz, fhasta timestamp_ntz, "
+    "mprimabruta decimal(18,2), mcomision decimal(18,2), mpcedida decimal(18,2), collection_month date"
+)
+
+
 def receipts_landing(receipts: DataFrame, f1=rules.DEFAULT_F1, f2=rules.DEFAULT_F2) -> DataFrame:
     """Receipts collected in the period (any status), typed and flagged for quarantine."""
     key = trim_ws("cnrecibo")

@@ -34,11 +34,18 @@ class Versions:
         """Where a committed version's tables are."""
         return os.path.join(self.root, f"version={version}", "committed")
 
-    def commit(self, version: int, tables: dict[str, DataFrame]) -> bool:
-        """Write the tables as this version; False if another run has committed it first."""
+    def commit(self, version: int, tables: dict[str, DataFrame], bucketed: dict[str, tuple[str, int]] | None = None) -> bool:
+        """Write the tables as this version; False if another run has committed it first.
+
+        `bucketed` names tables to store in buckets, each with its column and number of buckets.
+        """
         attempt = os.path.join(self.root, f"version={version}", f"attempt={uuid.uuid4().hex}")
         for name, table in tables.items():
-            table.write.parquet(os.path.join(attempt, name))
+            path = os.path.join(attempt, name)
+            if name in (bucketed or {}):
+                self._write_bucketed(table, path, *bucketed[name])
+            else:
+                table.write.parquet(path)
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
         no_options = self.spark.sparkContext._gateway.new_array(getattr(self._hadoop, "Options$Rename"), 0)
         source, target = (self._fs.makeQualified(self._hadoop.Path(p)) for p in (attempt, self.folder(version)))
@@ -49,3 +56,9 @@ class Versions:
                 return False
             raise
         return True
+
+    def _write_bucketed(self, table: DataFrame, path: str, column: str, buckets: int) -> None:
+        """Write one file per bucket, through a table of this run's own: Spark buckets only those in its catalog."""
+        name = f"bucketed_{uuid.uuid4().hex}"
+        table.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column).option("path", path).format("parquet").saveAsTable(name)
+        self.spark.sql(f"DROP TABLE {name}")  # the files are outside the warehouse and stay

@@ -202,6 +202,20 @@ def test_shards_span_few_values(spark):
     assert spread <= 6  # of 64 pairs of values
 
 
+def test_lines_are_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [sentence(rng, 30) for _ in range(40)]
+    texts = base + [t[:50] + "#" + t[51:120] + t[121:] for t in base]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 2000)
+    lines = line_dedup._lines(frame)
+    assert max(line_dedup._blocks(lines, 20).values()) > 1
+    assert {r.doc_id for r in line_dedup.repeated_lines(frame).collect()} == set(range(40, 80))
+    # Packed lines take less room than the texts; one key for each place of a line would take several times as much.
+    keys = line_dedup._keys(lines, 20)
+    assert keys.agg(F.sum(F.length("lines"))).first()[0] < 2 * sum(map(len, texts))
+
+
 def test_keys_are_fewer_than_characters(spark):
     rng = random.Random(6)
     texts = ["".join(rng.choices("abcdefghijklmnop", k=size)) for size in (40, 100, 400)]

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -330,3 +331,24 @@ def test_reworded_benchmark_items_are_found_and_shared_common_words_are_not(spar
     benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()}
     assert found == {(n, n) for n in range(12)}
+
+
+def test_edit_distance_in_words_of_bits():
+    rng = random.Random(5)
+    pairs = []
+    for size in [*range(20, 640, 9)] * 2:
+        line = "".join(rng.choices("abcdeé", k=size))
+        other = "".join(c + "#" if rng.random() < 0.02 else "" if rng.random() < 0.02 else c for c in line)
+        pairs.append(tuple(sorted((line, other), key=len)))
+    edits = np.array([len(a) // 20 for a, _ in pairs])
+    fits = np.array([len(b) - len(a) for a, b in pairs]) <= edits
+    pairs, edits = [p for p, fit in zip(pairs, fits) if fit], edits[fits]
+    want = [near(a, b) for a, b in pairs]
+    assert True in want and False in want
+    assert line_dedup._within_word(pairs, edits).tolist() == want == line_dedup._within_band(pairs, edits).tolist()
+
+
+def test_groups_of_lines_stay_in_their_partitions(spark):
+    texts = [(i, "x" * size) for i, size in enumerate(range(20, 900, 20))]
+    keys = line_dedup._keys(spark.createDataFrame(texts, "n long, line string"), 20)
+    assert line_dedup._repeated_places(keys, 20).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

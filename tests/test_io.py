@@ -257,6 +257,23 @@ def test_registry_stream_does_not_depend_on_batches(spark, sf0001, workdir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_registry_stream_goes_on_after_a_restart_without_a_state_store(spark, workdir):
+    # Documents and changes are made up for the test.
+    registry = spark.createDataFrame([(i, "Cargado") for i in (1, 2, 3)], "id long, Estado string")
+    registry = registry.select(*[F.col(c) if c in registry.columns else F.lit(None).cast("string").alias(c) for c in schemas.REGISTRY_COLUMNS])
+    src, ckpt, out = (os.path.join(workdir, name) for name in ("changes", "ckpt", "out"))
+    day = dt.datetime(2026, 1, 1)
+    deliveries = [
+        [(2, 1, "estado", "Aprobado", day + dt.timedelta(days=2)), (3, 2, "borrar", None, day)],
+        [(1, 1, "estado", "Revisado", day), (4, 2, "estado", "Aprobado", day), (5, 3, "estado", "Revisado", day)],  # late, and after a deletion
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, schemas.DOCUMENT_CHANGES).coalesce(1).write.mode("append").parquet(src)
+        registry_stream.start_registry_refresh(spark, registry, src, ckpt, out).awaitTermination()
+    assert {r.id: r.Estado for r in ledger_stream.latest_batch(spark, out).collect()} == {1: "Aprobado", 3: "Revisado"}
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_jdbc_reads_in_slices_with_pushdown(spark, sf0001):
     # An in-memory database inside this JVM; no server or port is opened.
     url = "jdbc:derby:memory:closebook;create=true"

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -217,6 +218,18 @@ def test_lines_are_compared_in_blocks(spark, monkeypatch):
     assert keys.agg(F.sum(F.length("lines"))).first()[0] < 2 * sum(map(len, texts))
 
 
+def test_many_lines_with_a_common_passage_take_little_memory():
+    rng = random.Random(9)
+    lines = line_dedup._Lines(["".join(rng.choices("abcdefghijklmnop", k=20)) + "the same passage in each line" for _ in range(1500)])
+    tracemalloc.start()
+    try:
+        line_dedup._Segments(lines, 13, 20).mark_near(lines)
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+    assert not lines.near.any()
+
+
 def test_keys_are_fewer_than_characters(spark):
     rng = random.Random(6)
     texts = ["".join(rng.choices("abcdefghijklmnop", k=size)) for size in (40, 100, 400)]

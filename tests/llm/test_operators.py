@@ -230,6 +230,20 @@ def test_many_lines_with_a_common_passage_take_little_memory():
     assert not lines.near.any()
 
 
+def test_many_short_lines_take_little_memory():
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("abcdefghijklmnop", k=20)) for _ in range(60_000)]
+    list(line_dedup._Lines(texts[:1]).slices())  # makes tables that every later call uses
+    tracemalloc.start()
+    try:
+        lines = line_dedup._Lines([*texts, texts[7][:9] + "#" + texts[7][10:]])
+        line_dedup._Segments(lines, 10, 20).mark_near(lines)
+        assert tracemalloc.get_traced_memory()[1] < 17 << 20
+    finally:
+        tracemalloc.stop()
+    assert lines.near.nonzero()[0].tolist() == [60_000]
+
+
 def test_keys_are_fewer_than_characters(spark):
     rng = random.Random(6)
     texts = ["".join(rng.choices("abcdefghijklmnop", k=size)) for size in (40, 100, 400)]
